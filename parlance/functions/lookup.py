@@ -8,6 +8,8 @@ table is provably small; callers fall back to a join otherwise.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,16 @@ def bounded_rows(df: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> list | None:
     return None if len(rows) > limit else rows
 
 
+def is_bounded(df: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> bool:
+    """True when ``df`` has at most ``limit`` rows (counts at most limit + 1)."""
+    return df.limit(limit + 1).count() <= limit
+
+
 def map_literal(keys: list, values: list, key_type: str, value_type: str) -> Column:
-    if not keys:
-        return F.create_map().cast(f"map<{key_type},{value_type}>")
-    return F.map_from_arrays(F.lit(keys).cast(f"array<{key_type}>"),
-                             F.lit(values).cast(f"array<{value_type}>"))
+    """A constant ``map<key_type, value_type>`` column.
+
+    The pairs travel as one JSON string literal that the optimizer folds into
+    a map once, which keeps the plan small however many entries there are.
+    """
+    payload = json.dumps(dict(zip(keys, values)), ensure_ascii=False)
+    return F.from_json(F.lit(payload), f"map<{key_type},{value_type}>")

@@ -19,7 +19,9 @@ WHITESPACE_CLASS = (r"\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}"
 WORD_PATTERN = f"[^{WHITESPACE_CLASS}]+"
 
 # Characters stripped from both ends of a word before it is compared with a
-# gazetteer phrase.
+# gazetteer phrase: . , ; : ! ? " ' ( ) [ ]
+PHRASE_PUNCTUATION_CHARS = ".,;:!?\"'()[]"
+# The same set as a regex character-class body.
 PHRASE_PUNCTUATION = r""".,;:!?"'()\[\]"""
 
 # Leading punctuation, core, trailing punctuation of one word.
@@ -57,15 +59,15 @@ def lexicon_key(word: Column) -> Column:
 
 
 def word_core(word: Column) -> Column:
-    return F.regexp_extract(word, F.lit(CORE_PATTERN), 2)
+    return F.regexp_extract(word, CORE_PATTERN, 2)
 
 
 def leading_punctuation(word: Column) -> Column:
-    return F.length(F.regexp_extract(word, F.lit(CORE_PATTERN), 1))
+    return F.length(F.regexp_extract(word, CORE_PATTERN, 1))
 
 
 def trailing_punctuation(word: Column) -> Column:
-    return F.length(F.regexp_extract(word, F.lit(CORE_PATTERN), 3))
+    return F.length(F.regexp_extract(word, CORE_PATTERN, 3))
 
 
 def word_starts(word_array: Column) -> Column:

@@ -105,7 +105,7 @@ def sentiment_distribution(sentiment: DataFrame, by: Sequence[str] = (),
 def bucket_width(span: Column, max_bars: float = MAX_BARS) -> Column:
     """Smallest of 1, 2, 5, 10, 20, ... that keeps ``span / width <= max_bars``."""
     widths = F.array(*[F.lit(w).cast("long") for w in BUCKET_WIDTHS])
-    return F.element_at(F.filter(widths, lambda w: span / w <= F.lit(max_bars)), 1)
+    return F.get(F.filter(widths, lambda w: span / w <= F.lit(max_bars)), 0)
 
 
 def sentiment_timeline(sentiment: DataFrame, by: Sequence[str] = (),
@@ -195,27 +195,36 @@ def _median_from_counts(hist: DataFrame, keys: Sequence[str], value: str = "id",
           + F.min(F.when(F.col("_cum") >= r2, F.col(value)))) / F.lit(2.0)).alias("median_id"))
 
 
-def tag_median_position(entities: DataFrame, by: Sequence[str] = (), k: int = 5,
-                        start: str = DASHBOARD_START, end: Column | None = None) -> DataFrame:
-    """For the ``k`` most mentioned tags: mention count and exact median chunk id.
+def tag_positions(rows: DataFrame, by: Sequence[str] = (), k: int = 5,
+                  with_first: bool = True) -> DataFrame:
+    """For the ``k`` most mentioned tags of each group: mention count, first
+    chunk id and exact interpolated median chunk id.
 
-    Mentions are reduced to counts per (group, tag, id) first; the tags are
-    ranked from those counts, and the median is read off the running counts
-    of the chosen tags only.
+    ``rows`` holds one row per mention with ``tag`` and ``id``. Mentions are
+    reduced to counts per (group, tag, id) first; tags are ranked from those
+    counts, and the median is read off running counts of the chosen tags
+    only, so a tag holding a large share of all mentions costs no more than
+    its number of distinct ids.
     """
-    hist = (_tag_rows(entities, start, end).groupBy(*by, "tag", "id")
-            .agg(F.count("*").alias("cnt")))
-    counts = hist.groupBy(*by, "tag").agg(F.sum("cnt").alias("n"))
-    top = _rank_terms(counts, by, "tag", k).select(*by, "tag", "n")
+    hist = rows.groupBy(*by, "tag", "id").agg(F.count("*").alias("cnt"))
+    counts = hist.groupBy(*by, "tag").agg(F.sum("cnt").alias("n"), F.min("id").alias("first_id"))
+    top = _rank_terms(counts, by, "tag", k).select(*by, "tag", "n", "first_id")
     keys = [*by, "tag"]
     if by:
         chosen = _null_safe_join(hist.where(F.col("id").isNotNull()), top.select(*keys), keys)
     else:
         chosen = hist.where(F.col("id").isNotNull()).join(F.broadcast(top.select("tag")), "tag")
     medians = _median_from_counts(chosen, keys)
+    first = ["first_id"] if with_first else []
     if by:
-        return _null_safe_join(top, medians, keys, "left").select(*keys, "n", "median_id")
-    return top.join(F.broadcast(medians), "tag", "left").select("tag", "n", "median_id")
+        return _null_safe_join(top, medians, keys, "left").select(*keys, "n", *first, "median_id")
+    return top.join(F.broadcast(medians), "tag", "left").select("tag", "n", *first, "median_id")
+
+
+def tag_median_position(entities: DataFrame, by: Sequence[str] = (), k: int = 5,
+                        start: str = DASHBOARD_START, end: Column | None = None) -> DataFrame:
+    """For the ``k`` most mentioned tags: mention count and exact median chunk id."""
+    return tag_positions(_tag_rows(entities, start, end), by, k, with_first=False)
 
 
 def approx_tag_median_position(entities: DataFrame, k: int = 5, accuracy: int = 10000,

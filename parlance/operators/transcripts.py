@@ -35,7 +35,7 @@ def chunk_transcripts(transcripts: DataFrame, max_words: int = CHUNK_WORDS,
                .select("doc_id", F.col(time_col).alias("timestamp"),
                        words(F.col(text_col)).alias("words"))
                .select("doc_id", "timestamp", word_groups(F.col("words"), max_words).alias("groups"))
-               .select("doc_id", "timestamp", F.posexplode("groups").alias("id", "chunk_words"))
+               .select("doc_id", "timestamp", F.posexplode_outer("groups").alias("id", "chunk_words"))
                .where(F.size("chunk_words") > 0))
     return chunked.select("doc_id", F.col("id").cast("int").alias("id"), "timestamp",
                           F.array_join("chunk_words", " ").alias("text"),
@@ -64,5 +64,5 @@ def build_messages(transcripts: DataFrame, max_words: int = CHUNK_WORDS,
     all_msgs = F.concat(F.array(full_msg).cast(f"array<{msg}>"),
                         F.coalesce(chunk_msgs, F.array().cast(f"array<{msg}>")))
     return (transcripts.select("doc_id", *keep, "text", words(F.col("text")).alias("_words"))
-            .select("doc_id", *keep, F.inline(all_msgs))
+            .select("doc_id", *keep, F.inline_outer(all_msgs))
             .select("doc_id", *keep, "is_full_text", "id", "message"))

@@ -36,6 +36,8 @@ def normalise(value):
         return bytes(value)
     if hasattr(value, "asDict"):
         return tuple(normalise(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(normalise(v) for v in value.values())
     return value
 
 
