@@ -25,8 +25,8 @@ def parse_event_time(col: Column) -> Column:
 
 def format_event_time(ts: Column) -> Column:
     """ISO millisecond string in UTC of a timestamp (microseconds truncated)."""
-    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts),
-                         "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    return F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
 
 
 def in_time_range(col: Column, start: str = DASHBOARD_START,
