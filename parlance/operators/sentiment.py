@@ -101,4 +101,4 @@ def classify_with_model(chunks: DataFrame, load: Callable[[], BatchClassifier],
                     out[i] = [label]
             yield pd.Series(out)
 
-    return chunks.withColumn("result", predict(F.col(text_col)).asNondeterministic())
+    return chunks.withColumn("result", predict.asNondeterministic()(F.col(text_col)))
