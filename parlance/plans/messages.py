@@ -199,3 +199,25 @@ FROM recordings WHERE regexp_matches(lower(path), '\\.(wav|mp3)$')"""
 def audio_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed wav and mp3 files with base name, size, bytes and model size."""
     return audio_scan(read_table(spark, data_dir, "recordings"))
+
+
+def recording_to_topics(recordings: DataFrame, load_recogniser, out_path: str,
+                        default_model_size: str = "base") -> DataFrame:
+    """Stored audio to topic records: scan wav and mp3 files, transcribe each at
+    its requested model size, cut 15-word chunks, and write full-text and chunk
+    messages to one folder per topic (chunks to sentiment and entities, full
+    texts to summary). Unreadable audio keeps an error row in the transcript
+    step and posts nothing. Returns the written records.
+    """
+    from parlance.operators.transcribe import transcribe
+    from parlance.operators.transcripts import build_messages
+
+    runs = transcribe(audio_scan(recordings), load_recogniser, default_model_size)
+    posted = build_messages(runs.where(F.col("error").isNull()), keep=("submitted_at",))
+    events = posted.select(
+        F.monotonically_increasing_id().alias("request_id"),
+        F.col("submitted_at").alias("ingest_ts"), "doc_id", "id", "message", "is_full_text",
+        F.col("is_full_text").cast("double").alias("_flag"))
+    records = M.encode_topic_records(M.route(events)).select("topic", "doc_id", "id", "key", "value")
+    records.write.mode("overwrite").partitionBy("topic").parquet(out_path)
+    return records.sparkSession.read.parquet(out_path)

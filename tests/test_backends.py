@@ -95,3 +95,29 @@ def test_corpus_analysis_builds_all_panels(spark):
     assert len(panels) == 8
     top = [r.row for r in ans.where((F.col("panel") == "top_tags") & F.col("doc_id").isNull()).collect()]
     assert top[0] == '{"rank":1,"tag":"Ada Byron","n":2}'
+
+
+def test_recording_to_topics_with_fake_recogniser(spark, tmp_path):
+    import datetime as dt
+    import json
+    from parlance.plans.messages import recording_to_topics
+
+    words = " ".join(f"w{i}" for i in range(20))
+
+    def loader(size):
+        # Made-up recogniser for the test: every readable file says the same 20 words.
+        def recognise(data):
+            wave.open(io.BytesIO(data)).close()
+            return words
+        return recognise
+
+    now = dt.datetime(2024, 7, 1)
+    rows = [("/in/a.wav", now, 10, _wav(0.5), "tiny"), ("/in/b.WAV", now, 10, _wav(0.5), "Base"),
+            ("/in/c.wav", now, 3, b"bad", "small"), ("/in/notes.txt", now, 3, b"hi", None)]
+    rec = spark.createDataFrame(rows, "path string, modification_time timestamp, length long, "
+                                      "content binary, model_size string")
+    out = recording_to_topics(rec, loader, str(tmp_path / "topics"))
+    counts = {r.topic: r.n for r in out.groupBy("topic").agg(F.count("*").alias("n")).collect()}
+    assert counts == {"summary": 2, "sentiment": 4, "entities": 4}
+    full = [json.loads(r.value) for r in out.where(F.col("topic") == "summary").collect()]
+    assert all(v["message"] == words and v["isFullText"] == 1 for v in full)
