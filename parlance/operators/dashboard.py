@@ -46,21 +46,6 @@ def keyword_gate(summaries: DataFrame, max_chars: int = KEYWORD_MAX_CHARS) -> Da
     return summaries.withColumn("summary_keyword", keyword(F.col("summary"), max_chars))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                    how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating nulls as equal (null doc ids form one group)."""
-    if not keys:
-        raise ValueError("keys required")
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    out = left.join(right, cond, how)
-    return out.select(*[left[k] for k in keys],
-                      *[left[c] for c in left.columns if c not in keys],
-                      *[right[c] for c in right.columns if c not in keys])
-
-
 def _rank_terms(counts: DataFrame, by: Sequence[str], term: str, k: int,
                 count_col: str = "n") -> DataFrame:
     """Top ``k`` terms by count descending, ties by term ascending, ranked from 1.
@@ -177,48 +162,33 @@ def tag_first_position(entities: DataFrame, by: Sequence[str] = (), k: int = 5,
     return _rank_terms(counts, by, "tag", k).select(*by, "tag", "n", "first_id")
 
 
-def _median_from_counts(hist: DataFrame, keys: Sequence[str], value: str = "id",
-                        weight: str = "cnt") -> DataFrame:
-    """Exact interpolated median of a weighted histogram, per key.
-
-    Only one row per distinct value travels, so a key holding a large share
-    of all rows costs no more than its number of distinct values.
-    """
-    w_all = Window.partitionBy(*keys)
-    w_run = w_all.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (hist.withColumn("_m", F.sum(weight).over(w_all))
-              .withColumn("_cum", F.sum(weight).over(w_run)))
-    r1 = F.floor((F.col("_m") + 1) / 2)
-    r2 = F.floor(F.col("_m") / 2) + 1
-    return ranked.groupBy(*keys).agg(
-        ((F.min(F.when(F.col("_cum") >= r1, F.col(value)))
-          + F.min(F.when(F.col("_cum") >= r2, F.col(value)))) / F.lit(2.0)).alias("median_id"))
-
-
 def tag_positions(rows: DataFrame, by: Sequence[str] = (), k: int = 5,
                   with_first: bool = True) -> DataFrame:
     """For the ``k`` most mentioned tags of each group: mention count, first
     chunk id and exact interpolated median chunk id.
 
     ``rows`` holds one row per mention with ``tag`` and ``id``. Mentions are
-    reduced to counts per (group, tag, id) first; tags are ranked from those
-    counts, and the median is read off running counts of the chosen tags
-    only, so a tag holding a large share of all mentions costs no more than
-    its number of distinct ids.
+    reduced to counts per (group, tag, id) first; one window pass over those
+    counts, partitioned by (group, tag), yields each tag's total, first id and
+    the running counts its median is read from; the ranking then keeps ``k``
+    tags per group. A tag holding a large share of all mentions costs no more
+    than its number of distinct ids, and the input is scanned once.
     """
     hist = rows.groupBy(*by, "tag", "id").agg(F.count("*").alias("cnt"))
-    counts = hist.groupBy(*by, "tag").agg(F.sum("cnt").alias("n"), F.min("id").alias("first_id"))
-    top = _rank_terms(counts, by, "tag", k).select(*by, "tag", "n", "first_id")
-    keys = [*by, "tag"]
-    if by:
-        chosen = _null_safe_join(hist.where(F.col("id").isNotNull()), top.select(*keys), keys)
-    else:
-        chosen = hist.where(F.col("id").isNotNull()).join(F.broadcast(top.select("tag")), "tag")
-    medians = _median_from_counts(chosen, keys)
+    per_tag = Window.partitionBy(*by, "tag")
+    running = per_tag.orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    with_id = F.when(F.col("id").isNotNull(), F.col("cnt")).otherwise(0)
+    ranked = (hist.withColumn("_m", F.sum(with_id).over(per_tag))
+              .withColumn("_cum", F.sum(with_id).over(running)))
+    r1 = F.floor((F.col("_m") + 1) / 2)
+    r2 = F.floor(F.col("_m") / 2) + 1
+    median = ((F.min(F.when(F.col("id").isNotNull() & (F.col("_cum") >= r1), F.col("id")))
+               + F.min(F.when(F.col("id").isNotNull() & (F.col("_cum") >= r2), F.col("id"))))
+              / F.lit(2.0))
+    counts = ranked.groupBy(*by, "tag").agg(F.sum("cnt").alias("n"), F.min("id").alias("first_id"),
+                                           median.alias("median_id"))
     first = ["first_id"] if with_first else []
-    if by:
-        return _null_safe_join(top, medians, keys, "left").select(*keys, "n", *first, "median_id")
-    return top.join(F.broadcast(medians), "tag", "left").select("tag", "n", *first, "median_id")
+    return _rank_terms(counts, by, "tag", k).select(*by, "tag", "n", *first, "median_id")
 
 
 def tag_median_position(entities: DataFrame, by: Sequence[str] = (), k: int = 5,
