@@ -117,3 +117,34 @@ def test_time_range_edges(spark):
          ("2024-06-15 13:25:43.231Z",), ("2999-01-01T00:00:00.000Z",)], "timestamp string")
     kept = [r.timestamp for r in panels.in_range(df).collect()]
     assert kept == ["2024-06-15T13:25:43.231Z"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_counts_within_bounds(spark, scale):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    exact = {r.doc_id: r for r in D.tag_counts_by_doc_job(spark, data_dir).collect()}
+    approx = {r.doc_id: r for r in D.approx_tag_unique_count_job(spark, data_dir).collect()}
+    assert set(exact) == set(approx)
+
+    def close(est, true):
+        return abs(est - true) <= (1 if true < 10 else 0.1 * true)
+
+    for d, e in exact.items():
+        assert close(approx[d].n_chunks_approx, e.n_chunks), d
+        assert close(approx[d].n_tags_approx, e.n_tags), d
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_median_rank_error(spark, scale):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    rows = panels.in_range(D._entities(spark, data_dir)).where(F.col("entities").isNotNull())
+    exact = {r.tag: r.n for r in D.tag_median_position_job(spark, data_dir).collect()}
+    got = D.approx_tag_median_position_job(spark, data_dir).collect()
+    assert {r.tag: r.n for r in got} == exact
+    for r in got:
+        ids = [x.id for x in rows.where(F.col("entities") == r.tag).select("id").collect() if x.id is not None]
+        m = len(ids)
+        below = sum(1 for i in ids if i < r.median_id_approx)
+        above = sum(1 for i in ids if i > r.median_id_approx)
+        assert r.median_id_approx in ids
+        assert below <= m / 2 + 0.01 * m and above <= m / 2 + 0.01 * m

@@ -32,3 +32,13 @@ def test_reloaded_pipeline_equals_lexicon_job(spark):
     direct = P.classify_sentiment_lexicon_job(spark, data_dir)
     assert sorted_rows(reloaded.collect()) == sorted_rows(direct.collect())
     assert_same(reloaded, P.CLASSIFY_SENTIMENT_LEXICON_SQL, data_dir)
+
+
+def test_learned_labels_agree_with_humans(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    got = M.sentiment_learned_job(spark, data_dir)
+    labels = M.labelled_examples(spark, data_dir).select("doc_id", "id", "label")
+    joined = labels.join(got, ["doc_id", "id"])
+    assert joined.count() >= 2000
+    agree = joined.agg(F.avg((F.col("result")[0] == F.col("label")).cast("double"))).first()[0]
+    assert agree >= 0.75
