@@ -23,23 +23,26 @@ MENTION = "struct<start:int,k:int,key:string,entity_type:string>"
 
 @dataclass
 class Gazetteer:
-    """Known entity phrases as lookup maps keyed by their single-spaced words.
+    """Known entity phrases keyed by their single-spaced words.
 
-    ``first_words`` holds the first word of every phrase, so that only words
-    that can open a mention are tried against the full phrases.
+    A gazetteer of at most ``limit`` phrases (the normal, fixed-size case) is
+    held as lookup maps folded into the plan, so matching is row-local;
+    ``first_words`` lets only words that can open a mention be tried. A
+    larger one is kept as a table of (key, phrase, entity_type, k) and joined
+    to the candidate phrases instead.
     """
 
-    types: Column
-    phrases: Column
-    first_words: Column
     max_words: int
+    types: Column | None = None
+    phrases: Column | None = None
+    first_words: Column | None = None
+    table: DataFrame | None = None
 
     @classmethod
     def from_table(cls, gazetteer: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> "Gazetteer":
         rows = bounded_rows(gazetteer.select("phrase", "entity_type"), limit)
         if rows is None:
-            raise ValueError(f"gazetteer has more than {limit} phrases; "
-                             "raise the limit only if every task can hold it")
+            return cls._as_table(gazetteer)
         keys, types, phrases, firsts, max_words = [], [], [], {}, 1
         for r in rows:
             parts = r.phrase.split()
@@ -52,10 +55,20 @@ class Gazetteer:
             phrases.append(r.phrase)
             firsts[parts[0]] = True
             max_words = max(max_words, len(parts))
-        return cls(map_literal(keys, types, "string", "string"),
+        return cls(max_words, map_literal(keys, types, "string", "string"),
                    map_literal(keys, phrases, "string", "string"),
-                   map_literal(list(firsts), list(firsts.values()), "string", "boolean"),
-                   max_words)
+                   map_literal(list(firsts), list(firsts.values()), "string", "boolean"))
+
+    @classmethod
+    def _as_table(cls, gazetteer: DataFrame) -> "Gazetteer":
+        edge = f"^[{PHRASE_PUNCTUATION}]|[{PHRASE_PUNCTUATION}]$"
+        parts = words(F.col("phrase"))
+        table = (gazetteer.select("phrase", "entity_type", parts.alias("_p"))
+                 .where((F.size("_p") > 0) & F.forall("_p", lambda p: ~p.rlike(edge)))
+                 .select(F.array_join("_p", " ").alias("key"), "phrase", "entity_type",
+                         F.size("_p").alias("k")))
+        max_words = table.agg(F.max("k")).first()[0] or 1
+        return cls(int(max_words), table=table)
 
 
 _EDGE = re.compile(f"^[{re.escape(PHRASE_PUNCTUATION_CHARS)}]|[{re.escape(PHRASE_PUNCTUATION_CHARS)}]$")
@@ -65,8 +78,67 @@ def _strip_edges(c: Column) -> Column:
     return F.regexp_replace(c, f"^[{PHRASE_PUNCTUATION}]+|[{PHRASE_PUNCTUATION}]+$", "")
 
 
+def _candidate(i: Column, k: int, n: Column, types: Column | None) -> Column:
+    key = _strip_edges(F.array_join(F.slice("_w", i + 1, k), " "))
+    kind = F.when(i + k <= n, F.try_element_at(types, key)) if types is not None else F.lit(None)
+    return F.struct(i.cast("int").alias("start"), F.lit(k).alias("k"), key.alias("key"),
+                    kind.cast("string").alias("entity_type"))
+
+
+def _best_by_map(gazetteer: Gazetteer) -> Column:
+    """Per word: the longest phrase starting there, or null."""
+    n = F.size("_w")
+    opens = lambda w: F.try_element_at(gazetteer.first_words, _strip_edges(w)).isNotNull()
+    return F.transform("_w", lambda w, i: F.when(opens(w), F.get(F.filter(
+        F.array(*[_candidate(i, k, n, gazetteer.types) for k in range(gazetteer.max_words, 0, -1)]),
+        lambda c: c["entity_type"].isNotNull()), 0)))
+
+
+def _greedy(best: Column) -> Column:
+    """Left-to-right scan over per-word best matches, skipping covered words."""
+    zero = F.struct(F.lit(0).alias("next"), F.array().cast(f"array<{MENTION}>").alias("found"))
+    return F.aggregate(
+        best, zero,
+        lambda acc, b: F.when(b.isNotNull() & (b["start"] >= acc["next"]),
+                              F.struct((b["start"] + b["k"]).alias("next"),
+                                       F.array_append(acc["found"], b).alias("found")))
+        .otherwise(acc),
+        lambda acc: acc["found"])
+
+
+def _found_by_join(staged: DataFrame, gazetteer: Gazetteer, keys) -> DataFrame:
+    """Mentions for a gazetteer too large to inline: every candidate phrase of
+    every row is joined to the phrase table, the longest match per word is
+    kept, and each row's matches are regrouped (at most one per word) for the
+    same left-to-right scan."""
+    n = F.size("_w")
+    cands = F.flatten(F.transform("_w", lambda w, i: F.filter(
+        F.array(*[_candidate(i, k, n, None) for k in range(1, gazetteer.max_words + 1)]),
+        lambda c: c["start"] + c["k"] <= n)))
+    exploded = (staged.select(*keys, F.explode_outer(cands).alias("c")).where(F.col("c").isNotNull())
+                .select(*keys, "c.start", "c.k", "c.key"))
+    table = gazetteer.table.select(F.col("key").alias("_key"), F.col("k").alias("_k"),
+                                   F.col("phrase").alias("_phrase"),
+                                   F.col("entity_type").alias("_type"))
+    matched = exploded.join(table, (exploded["key"] == table["_key"]) & (exploded["k"] == table["_k"]))
+    best = (matched.groupBy(*keys, "start")
+            .agg(F.max(F.struct("k", "_phrase", "_type")).alias("b"))
+            .select(*keys, F.struct("start", F.col("b.k").alias("k"), F.col("b._phrase").alias("key"),
+                                    F.col("b._type").alias("entity_type")).alias("m")))
+    per_row = best.groupBy(*keys).agg(F.array_sort(F.collect_list("m")).alias("_best"))
+    joined = staged.join(per_row, list(keys), "left")
+    return joined.withColumn("_found", F.coalesce(_greedy(F.col("_best")),
+                                                   F.array().cast(f"array<{MENTION}>"))).drop("_best")
+
+
+def _phrase_of(gazetteer: Gazetteer, key: Column) -> Column:
+    """The phrase as written in the gazetteer (the join path carries it as the key)."""
+    return F.try_element_at(gazetteer.phrases, key) if gazetteer.phrases is not None else key
+
+
 def with_mentions(df: DataFrame, gazetteer: Gazetteer, text_col: str = "text",
-                  out_col: str = "mentions", with_offsets: bool = True) -> DataFrame:
+                  out_col: str = "mentions", with_offsets: bool = True,
+                  keys=("doc_id", "id")) -> DataFrame:
     """Add the gazetteer mentions of each text, left to right, longest first.
 
     A word's core drops leading and trailing ``. , ; : ! ? " ' ( ) [ ]``. A
@@ -83,31 +155,16 @@ def with_mentions(df: DataFrame, gazetteer: Gazetteer, text_col: str = "text",
     words, for callers that tag tokens; drop it when done.
     """
     staged = df.withColumn("_w", words(F.col(text_col)))
-    n = F.size("_w")
-
-    def candidate(i: Column, k: int) -> Column:
-        key = _strip_edges(F.array_join(F.slice("_w", i + 1, k), " "))
-        return F.struct(i.cast("int").alias("start"), F.lit(k).alias("k"), key.alias("key"),
-                        F.when(i + k <= n, F.try_element_at(gazetteer.types, key))
-                        .alias("entity_type"))
-
-    opens = lambda w: F.try_element_at(gazetteer.first_words, _strip_edges(w)).isNotNull()
-    best = F.transform("_w", lambda w, i: F.when(opens(w), F.get(F.filter(
-        F.array(*[candidate(i, k) for k in range(gazetteer.max_words, 0, -1)]),
-        lambda c: c["entity_type"].isNotNull()), 0)))
-    zero = F.struct(F.lit(0).alias("next"), F.array().cast(f"array<{MENTION}>").alias("found"))
-    greedy = F.aggregate(
-        best, zero,
-        lambda acc, b: F.when(b.isNotNull() & (b["start"] >= acc["next"]),
-                              F.struct((b["start"] + b["k"]).alias("next"),
-                                       F.array_append(acc["found"], b).alias("found")))
-        .otherwise(acc),
-        lambda acc: acc["found"])
-    staged = staged.withColumn("_found", greedy)
+    if gazetteer.table is None:
+        staged = staged.withColumn("_found", _greedy(_best_by_map(gazetteer)))
+    else:
+        if not keys:
+            raise ValueError("a gazetteer matched by join needs the row keys")
+        staged = _found_by_join(staged, gazetteer, keys)
     if not with_offsets:
         return staged.withColumn(out_col, F.transform("_found", lambda m: F.struct(
             m["start"].alias("start"), m["k"].alias("k"),
-            F.try_element_at(gazetteer.phrases, m["key"]).alias("entities"),
+            _phrase_of(gazetteer, m["key"]).alias("entities"),
             m["entity_type"].alias("entity_type")))).drop("_found")
 
     # Word offsets are only worked out for texts that have a mention.
@@ -134,7 +191,7 @@ def with_mentions(df: DataFrame, gazetteer: Gazetteer, text_col: str = "text",
         return F.struct(m["start"].alias("start"), m["k"].alias("k"),
                         (word_begin(m["start"]) + lead).cast("int").alias("begin"),
                         (word_begin(last_i) + F.length(last) - trail - 1).cast("int").alias("end"),
-                        F.try_element_at(gazetteer.phrases, m["key"]).alias("entities"),
+                        _phrase_of(gazetteer, m["key"]).alias("entities"),
                         m["entity_type"].alias("entity_type"))
 
     return (staged.withColumn(out_col, F.transform("_found", located))
@@ -147,7 +204,7 @@ def entity_spans(chunks: DataFrame, gazetteer: Gazetteer, keys=("doc_id", "id"),
 
     Chunks without mentions give no row; a phrase twice in a chunk gives two.
     """
-    found = with_mentions(chunks.select(*keys, text_col), gazetteer, text_col)
+    found = with_mentions(chunks.select(*keys, text_col), gazetteer, text_col, keys=keys)
     return (found.drop("_w").select(*keys, F.posexplode_outer("mentions").alias("pos", "m"))
             .where(F.col("m").isNotNull())
             .select(*keys, F.col("pos").cast("int").alias("pos"), "m.begin", "m.end",
@@ -157,7 +214,8 @@ def entity_spans(chunks: DataFrame, gazetteer: Gazetteer, keys=("doc_id", "id"),
 def iob_tags(chunks: DataFrame, gazetteer: Gazetteer, keys=("doc_id", "id"),
              text_col: str = "text") -> DataFrame:
     """One row per token with its IOB tag from the gazetteer mentions."""
-    found = with_mentions(chunks.select(*keys, text_col), gazetteer, text_col, with_offsets=False)
+    found = with_mentions(chunks.select(*keys, text_col), gazetteer, text_col, with_offsets=False,
+                          keys=keys)
 
     def tag(t: Column, p: Column) -> Column:
         cover = F.filter("mentions", lambda m: (p >= m["start"]) & (p < m["start"] + m["k"]))

@@ -87,7 +87,8 @@ def entity_records(gazetteer: entities.Gazetteer) -> Callable[[DataFrame], DataF
     """Decode chunk records and emit one row per gazetteer mention."""
     def transform(records: DataFrame) -> DataFrame:
         decoded = messages.decode_chunk_values(records, topics=("entities",))
-        found = entities.with_mentions(decoded, gazetteer, "text", with_offsets=False)
+        found = entities.with_mentions(decoded, gazetteer, "text", with_offsets=False,
+                                       keys=RECORD_KEYS)
         return (found.select("partition", "offset", "doc_id", "timestamp", "id", "text",
                              F.posexplode_outer("mentions").alias("pos", "m"))
                 .where(F.col("m").isNotNull())

@@ -179,3 +179,18 @@ def test_sentences_keep_abbreviations(spark):
                                "doc_id long, text string")
     got = [r.sentence for r in annotate.split_sentences(df).orderBy("sentence_no").collect()]
     assert got == ["Dr. Ada Byron saw New York.", "It rained!", "Did it?", "Yes e.g. this."]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_join_matcher_equals_map_matcher(spark, scale):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    chunks = P.current_chunks(spark, data_dir)
+    table = P.read_table(spark, data_dir, "gazetteer")
+    by_map = entities.entity_spans(chunks, entities.Gazetteer.from_table(table))
+    joined = entities.Gazetteer.from_table(table, limit=0)
+    assert joined.table is not None
+    by_join = entities.entity_spans(chunks, joined)
+    assert sorted(map(tuple, by_map.collect())) == sorted(map(tuple, by_join.collect()))
+    tags_map = entities.iob_tags(chunks, entities.Gazetteer.from_table(table))
+    tags_join = entities.iob_tags(chunks, joined)
+    assert sorted(map(tuple, tags_map.collect())) == sorted(map(tuple, tags_join.collect()))
