@@ -14,19 +14,16 @@ from pyspark.sql import functions as F
 
 from parlance.functions.text import WORD_PATTERN
 from parlance.operators import annotate, dashboard, entities, sentiment, summarize, transcripts
-from parlance.session import task_parallelism
 from parlance.sources.tables import read_table
 
 
 def current_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of every document, hash-spread by ``doc_id``.
+    """Current version of every document.
 
-    The explicit partition count keeps tokenising and matching spread over
-    all task slots: adaptive execution would otherwise merge the few, small
-    (but CPU-heavy) transcript partitions into one.
+    One aggregation by ``doc_id``, combined map-side first, so a document with
+    very many runs is reduced in the tasks that read it before the exchange.
     """
-    runs = read_table(spark, data_dir, "transcripts").repartition(task_parallelism(spark), "doc_id")
-    return transcripts.latest_transcripts(runs)
+    return transcripts.latest_transcripts(read_table(spark, data_dir, "transcripts"))
 
 
 def current_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
