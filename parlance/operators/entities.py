@@ -75,7 +75,8 @@ _EDGE = re.compile(f"^[{re.escape(PHRASE_PUNCTUATION_CHARS)}]|[{re.escape(PHRASE
 
 
 def _strip_edges(c: Column) -> Column:
-    return F.regexp_replace(c, f"^[{PHRASE_PUNCTUATION}]+|[{PHRASE_PUNCTUATION}]+$", "")
+    """Drop the phrase punctuation characters from both ends (no regex)."""
+    return F.btrim(c, F.lit(PHRASE_PUNCTUATION_CHARS))
 
 
 def _candidate(i: Column, k: int, n: Column, types: Column | None) -> Column:
@@ -186,8 +187,8 @@ def with_mentions(df: DataFrame, gazetteer: Gazetteer, text_col: str = "text",
         first = F.get(F.col("_w"), m["start"])
         last_i = m["start"] + m["k"] - 1
         last = F.get(F.col("_w"), last_i)
-        lead = F.length(first) - F.length(F.regexp_replace(first, f"^[{PHRASE_PUNCTUATION}]+", ""))
-        trail = F.length(last) - F.length(F.regexp_replace(last, f"[{PHRASE_PUNCTUATION}]+$", ""))
+        lead = F.length(first) - F.length(F.ltrim(first, F.lit(PHRASE_PUNCTUATION_CHARS)))
+        trail = F.length(last) - F.length(F.rtrim(last, F.lit(PHRASE_PUNCTUATION_CHARS)))
         return F.struct(m["start"].alias("start"), m["k"].alias("k"),
                         (word_begin(m["start"]) + lead).cast("int").alias("begin"),
                         (word_begin(last_i) + F.length(last) - trail - 1).cast("int").alias("end"),
