@@ -121,3 +121,26 @@ def test_recording_to_topics_with_fake_recogniser(spark, tmp_path):
     assert counts == {"summary": 2, "sentiment": 4, "entities": 4}
     full = [json.loads(r.value) for r in out.where(F.col("topic") == "summary").collect()]
     assert all(v["message"] == words and v["isFullText"] == 1 for v in full)
+
+
+def test_token_model_adapters(spark):
+    from parlance.operators.models import embed_tokens, tag_tokens
+    loads = []
+
+    def load_encoder():
+        loads.append(1)
+        # Made-up encoder for the test: vector of (position, token length).
+        return lambda batch: [[[float(i), float(len(t))] for i, t in enumerate(seq)] for seq in batch]
+
+    def load_tagger():
+        # Made-up tagger for the test: capitalised tokens are people.
+        return lambda batch: [["B-PERSON" if t[:1].isupper() else "O" for t in seq] for seq in batch]
+
+    df = spark.createDataFrame([(0, "Ada met  Byron there"), (1, None), (2, "x y z")],
+                               "id int, text string").coalesce(1)
+    emb = {r.id: r.embeddings for r in embed_tokens(df, load_encoder, dim=2, max_tokens=2).collect()}
+    assert emb[0] == [[0.0, 3.0], [1.0, 3.0], [0.0, 0.0], [0.0, 0.0]]
+    assert emb[2] == [[0.0, 1.0], [1.0, 1.0], [0.0, 0.0]]
+    assert emb[1] in ([], None)
+    tagged = {r.id: [s.result for s in r.entity_spans] for r in tag_tokens(df, load_tagger).collect()}
+    assert tagged[0] == ["Ada", "Byron"] and tagged[2] == []
