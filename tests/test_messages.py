@@ -77,3 +77,19 @@ def test_decode_fixture(spark):
     reasons = {r.offset: r.reason for r in df.select("offset", M.bad_value_reason(F.col("value")).alias("reason")).collect()}
     assert reasons == {0: None, 1: None, 2: None, 3: "no_message", 4: "not_json", 5: "null_value",
                        6: "null_value", 7: "not_json"}
+
+
+def test_read_events_from_files(spark, tmp_path):
+    from parlance.sources.ingest import read_events
+    folder = tmp_path / "bodies"
+    folder.mkdir()
+    (folder / "a.txt").write_text('{"id":0,"message":"hi","isFullText":0}\n{"message":"full","isFullText":1}\n'
+                                  '{"isFullText":0}\n')
+    events = M.parse_events(read_events(spark, str(folder)))
+    routed = M.route(M.drop_missing_message(events))
+    got = sorted((r.topic, r.message) for r in routed.collect())
+    assert got == [("entities", "hi"), ("sentiment", "hi"), ("summary", "full")]
+    stream = M.parse_events(read_events(spark, str(folder), streaming=True))
+    q = (stream.writeStream.format("memory").queryName("ingest_check").trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert spark.table("ingest_check").count() == 3
