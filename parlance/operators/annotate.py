@@ -31,28 +31,24 @@ def with_token_spans(df: DataFrame, text_col: str = "text", out_col: str = "toke
     """Add the non-white-space tokens of ``text_col`` with 0-based inclusive
     code-point offsets, as ``array<struct<begin, end, result>>``.
 
-    Offsets add up token and gap lengths, so any spacing is handled. The
-    token and gap arrays are bound to columns first so that no lambda
-    re-tokenises the text; the prefix sums are quadratic in the token count
-    and meant for chunk-sized texts.
+    One regex pass cuts the text into token-plus-following-gap pieces; a
+    token starts after the leading gap and the pieces before it, so any
+    spacing is handled. The arrays are bound to columns first so that no
+    lambda re-tokenises the text.
     """
-    ws = f"[{WHITESPACE_CLASS}]+"
     text = F.col(text_col)
-    lead = F.length(F.regexp_extract(text, f"^[{WHITESPACE_CLASS}]*", 0))
-    gaps = F.regexp_extract_all(text, F.lit(ws), 0)
-    staged = df.select("*", words(text).alias("_toks"), lead.alias("_lead"), gaps.alias("_gaps"))
-    gaps_after = F.when(F.col("_lead") > 0, F.slice("_gaps", 2, F.greatest(F.size("_gaps"), F.lit(1))))\
-        .otherwise(F.col("_gaps"))
-    staged = staged.withColumn("_steps", F.transform(
-        "_toks", lambda t, j: F.length(t) + F.coalesce(F.length(F.get(gaps_after, j)), F.lit(0))))
+    staged = df.select("*", words(text).alias("_toks"),
+                       F.length(F.regexp_extract(text, f"^[{WHITESPACE_CLASS}]*", 0)).alias("_lead"),
+                       F.regexp_extract_all(text, F.lit(f"[^{WHITESPACE_CLASS}]+[{WHITESPACE_CLASS}]*"),
+                                            0).alias("_pieces"))
 
     def start(i):
-        return F.col("_lead") + F.aggregate(F.slice("_steps", 1, i), F.lit(0), lambda a, x: a + x)
+        return F.col("_lead") + F.length(F.array_join(F.slice("_pieces", 1, i), ""))
 
     spans = F.transform("_toks", lambda t, i: F.struct(
         start(i).cast("int").alias("begin"), (start(i) + F.length(t) - 1).cast("int").alias("end"),
         t.alias("result")))
-    return staged.withColumn(out_col, spans).drop("_toks", "_lead", "_gaps", "_steps")
+    return staged.withColumn(out_col, spans).drop("_toks", "_lead", "_pieces")
 
 
 def tokenize_offsets(chunks: DataFrame, keys: tuple[str, ...] = ("doc_id", "id"),

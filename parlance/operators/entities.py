@@ -168,20 +168,18 @@ def with_mentions(df: DataFrame, gazetteer: Gazetteer, text_col: str = "text",
             _phrase_of(gazetteer, m["key"]).alias("entities"),
             m["entity_type"].alias("entity_type")))).drop("_found")
 
-    # Word offsets are only worked out for texts that have a mention.
-    ws = f"[{WHITESPACE_CLASS}]+"
+    # Word offsets are only worked out for texts that have a mention: one
+    # regex pass cuts the text into word-plus-following-gap pieces, and the
+    # start of word i is the leading gap plus the length of pieces 0..i-1.
     text = F.col(text_col)
-    lead_ws = F.length(F.regexp_extract(text, f"^[{WHITESPACE_CLASS}]*", 0))
-    gaps = F.regexp_extract_all(text, F.lit(ws), 0)
-    gaps_after = F.when(lead_ws > 0, F.slice(gaps, 2, F.greatest(F.size(gaps), F.lit(1)))).otherwise(gaps)
     has = F.size("_found") > 0
-    staged = (staged.withColumn("_lead_ws", F.when(has, lead_ws))
-              .withColumn("_gaps", F.when(has, gaps_after)))
-    staged = staged.withColumn("_steps", F.when(has, F.transform(
-        "_w", lambda w, j: F.length(w) + F.coalesce(F.length(F.get(F.col("_gaps"), j)), F.lit(0)))))
+    staged = (staged.withColumn("_lead_ws", F.when(has, F.length(F.regexp_extract(
+                  text, f"^[{WHITESPACE_CLASS}]*", 0))))
+              .withColumn("_pieces", F.when(has, F.regexp_extract_all(
+                  text, F.lit(f"[^{WHITESPACE_CLASS}]+[{WHITESPACE_CLASS}]*"), 0))))
 
     def word_begin(i: Column) -> Column:
-        return F.col("_lead_ws") + F.aggregate(F.slice("_steps", 1, i), F.lit(0), lambda a, x: a + x)
+        return F.col("_lead_ws") + F.length(F.array_join(F.slice("_pieces", 1, i), ""))
 
     def located(m: Column) -> Column:
         first = F.get(F.col("_w"), m["start"])
@@ -196,7 +194,7 @@ def with_mentions(df: DataFrame, gazetteer: Gazetteer, text_col: str = "text",
                         m["entity_type"].alias("entity_type"))
 
     return (staged.withColumn(out_col, F.transform("_found", located))
-            .drop("_found", "_lead_ws", "_gaps", "_steps"))
+            .drop("_found", "_lead_ws", "_pieces"))
 
 
 def entity_spans(chunks: DataFrame, gazetteer: Gazetteer, keys=("doc_id", "id"),
