@@ -34,9 +34,9 @@ def summarize_extractive(transcripts: DataFrame, max_chars: int = 1700,
                              F.explode_outer(words(F.col("sentence"))).alias("_w"))
             .select("doc_id", "sentence_no", lexicon_key(F.col("_w")).alias("word"))
             .where(F.length("word") >= min_word_chars))
-    freq = toks.groupBy("doc_id", "word").agg(F.count("*").alias("f"))
-    scores = (toks.join(freq, ["doc_id", "word"]).groupBy("doc_id", "sentence_no")
-              .agg(F.sum("f").alias("score")))
+    # In-document frequency of each word, attached to every occurrence.
+    freq = toks.withColumn("f", F.count("*").over(Window.partitionBy("doc_id", "word")))
+    scores = freq.groupBy("doc_id", "sentence_no").agg(F.sum("f").alias("score"))
     ranked = (sentences.join(scores, ["doc_id", "sentence_no"], "left")
               .withColumn("score", F.coalesce("score", F.lit(0))))
     w = (Window.partitionBy("doc_id").orderBy(F.col("score").desc(), F.col("sentence_no"))
