@@ -1,6 +1,7 @@
 """Pluggable backends with fakes: row alignment, nulls, load counts, error capture."""
 
 import io
+import json
 import wave
 
 from pyspark.sql import functions as F
@@ -144,3 +145,39 @@ def test_token_model_adapters(spark):
     assert emb[1] in ([], None)
     tagged = {r.id: [s.result for s in r.entity_spans] for r in tag_tokens(df, load_tagger).collect()}
     assert tagged[0] == ["Ada", "Byron"] and tagged[2] == []
+
+
+def test_audio_folder_scan(spark, tmp_path):
+    from parlance.sources.audio import audio_scan, read_audio
+    (tmp_path / "in" / "day").mkdir(parents=True)
+    (tmp_path / "in" / "a.wav").write_bytes(_wav(0.2))
+    (tmp_path / "in" / "day" / "B.WAV").write_bytes(_wav(0.1))
+    (tmp_path / "in" / "notes.txt").write_text("not audio")
+    scanned = audio_scan(read_audio(spark, str(tmp_path / "in"), model_size="small")).collect()
+    assert sorted(r.file_name for r in scanned) == ["B.WAV", "a.wav"]
+    assert all(r.model_size == "small" and r.length == len(r.content) for r in scanned)
+    texts = {r.source_path.rsplit("/", 1)[-1]: r.text for r in transcribe(
+        read_audio(spark, str(tmp_path / "in"), "tiny").where(F.col("path").endswith("wav")
+                                                              | F.col("path").endswith("WAV")),
+        _fake_loader).collect()}
+    assert texts == {"a.wav": "tiny clip of 0 seconds", "B.WAV": "tiny clip of 0 seconds"}
+
+
+def test_result_sink_roundtrip(spark, tmp_path):
+    from parlance.operators import messages
+    from parlance.sources.results import read_results, write_results
+    from parlance.sources.topics import read_stream
+    src = tmp_path / "src"
+    rows = [("sentiment", 0, i, None, json.dumps({"@timestamp": "2024-07-01T00:00:00.000Z", "id": i,
+                                                   "message": f"m{i}", "doc_id": 5}).encode(), None, 0)
+            for i in range(3)]
+    spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary, "
+                                "timestamp timestamp, timestamp_type int").write.parquet(str(src))
+    decoded = messages.decode_chunk_values(read_stream(spark, str(src), "topic_records", "*.parquet"))
+    out = decoded.select("doc_id", "timestamp", "id", F.col("text"),
+                         F.array(F.lit("neutral")).alias("result"))
+    q = write_results(out, str(tmp_path / "index" / "sentiment_index.parquet"), str(tmp_path / "ckpt"))
+    q.awaitTermination()
+    scanned = read_results(spark, str(tmp_path / "index"), "sentiment_index")
+    assert scanned.count() == 3 and scanned.where(F.col("ts").isNull()).count() == 0
+    assert spark.table("sentiment_index").count() == 3
