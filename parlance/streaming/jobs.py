@@ -23,16 +23,32 @@ from parlance.operators import dashboard, entities, messages, sentiment, summari
 RECORD_KEYS = ("partition", "offset")
 
 
+# Above this many topic partitions in one batch, the stored keys are pruned
+# by one overall offset range instead of one range per partition.
+MAX_PARTITION_RANGES = 1000
+
+
 def _existing_keys(spark: SparkSession, sink: str, batch: DataFrame, batch_id: int) -> DataFrame | None:
+    """Keys already stored that could collide with the batch: only stored rows
+    whose offsets fall in the batch's range for their partition are read, so
+    Parquet statistics skip the rest of the sink."""
     try:
         stored = spark.read.parquet(sink)
     except AnalysisException:
         return None
-    bounds = batch.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
-    if bounds is None or bounds.lo is None:
+    ranges = (batch.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+              .limit(MAX_PARTITION_RANGES + 1).collect())
+    if not ranges:
         return None
-    return (stored.where((F.col("batch_id") != batch_id)
-                         & F.col("offset").between(bounds.lo, bounds.hi))
+    if len(ranges) > MAX_PARTITION_RANGES:
+        lo, hi = min(r.lo for r in ranges), max(r.hi for r in ranges)
+        near = F.col("offset").between(lo, hi)
+    else:
+        near = None
+        for r in ranges:
+            part = (F.col("partition") == r.partition) & F.col("offset").between(r.lo, r.hi)
+            near = part if near is None else near | part
+    return (stored.where((F.col("batch_id") != batch_id) & near)
             .select(*RECORD_KEYS).distinct())
 
 
