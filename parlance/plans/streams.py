@@ -83,3 +83,11 @@ def sentiment_distribution_stream_job(spark: SparkSession, data_dir: str) -> Dat
     jobs._run(jobs.sentiment_distribution_live(read_stream(spark, data_dir, "sentiment_index"),
                                                sink, ckpt))
     return spark.read.parquet(sink)
+
+
+def router_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request log streamed through the router into per-topic record folders."""
+    sink, ckpt = _paths(spark, "router_stream")
+    jobs._run(jobs.router_stream(read_stream(spark, data_dir, "ingest_log"), sink, ckpt))
+    return spark.read.parquet(sink).select("request_id", "topic", "ingest_ts", "doc_id", "id",
+                                           "message", "is_full_text")

@@ -28,13 +28,6 @@ def build_session(master: str | None = None, app_name: str = "parlance",
     return builder.getOrCreate()
 
 
-def task_parallelism(spark: SparkSession) -> int:
-    """Partitions for CPU-heavy per-row text work: the larger of the shuffle
-    partition setting and the cluster's default parallelism."""
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(shuffle, spark.sparkContext.defaultParallelism)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -147,6 +147,21 @@ def transcript_message_stream(transcript_runs: DataFrame, sink: str, checkpoint:
     return writer.start(sink)
 
 
+def router_stream(requests: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
+    """The router as a stream: parse each posted body, drop those without a
+    message, fan chunk messages out to the sentiment and entities topics and
+    everything else to summary, and append topic records (JSON value, doc id
+    key) to one folder per topic. Stateless, so the file sink's commit log
+    gives exactly-once output."""
+    routed = messages.route(messages.drop_missing_message(messages.parse_events(requests)))
+    records = messages.encode_topic_records(routed.drop("_flag"))
+    writer = (records.writeStream.format("parquet").outputMode("append").partitionBy("topic")
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start(sink)
+
+
 def _rewrite(answer: Callable[[DataFrame], DataFrame], sink: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         answer(batch).write.mode("overwrite").parquet(sink)

@@ -75,3 +75,10 @@ def test_restart_keeps_late_rows_once(spark):
     got = {(r.partition, r.offset): r.result for r in jobs.read_sink(spark, sink).collect()}
     assert got == {(0, 10): ["positive"], (0, 11): ["negative"], (0, 3): ["positive"],
                    (1, 0): ["neutral"]}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_router_stream_equals_batch(spark, scale):
+    from parlance.plans import messages as MP
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(S.router_stream_job(spark, data_dir), MP.ROUTER_INGEST_SQL, data_dir)
