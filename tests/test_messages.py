@@ -93,3 +93,50 @@ def test_read_events_from_files(spark, tmp_path):
     q = (stream.writeStream.format("memory").queryName("ingest_check").trigger(availableNow=True).start())
     q.awaitTermination()
     assert spark.table("ingest_check").count() == 3
+
+
+def _py_reason(value):
+    if value is None or len(value) == 0:
+        return "null_value"
+    try:
+        obj = json.loads(value.decode("utf-8"))
+    except Exception:
+        return "not_json"
+    if not isinstance(obj, dict):
+        return "not_json"
+    if not isinstance(obj.get("message"), str):
+        return "no_message"
+    return None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quarantine_brute_force(spark, scale):
+    import pyarrow.parquet as pq
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    rows = pq.read_table(os.path.join(data_dir, "topic_records.parquet")).to_pylist()
+    want = {}
+    for r in rows:
+        reason = _py_reason(r["value"])
+        if reason:
+            want[(r["topic"], r["partition"], r["offset"])] = reason
+    got = {(r.topic, r.partition, r.offset): r.reason
+           for r in P.quarantine_bad_values_job(spark, data_dir).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_topic_write_round_trip(spark, scale):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    routed = {(r.request_id, r.topic): r for r in P.router_ingest_job(spark, data_dir).collect()}
+    written = P.topic_write_job(spark, data_dir).collect()
+    assert len(written) == len(routed)
+    for w in written:
+        r = routed[(w.request_id, w.topic)]
+        v = json.loads(w.value)
+        assert v.get("message") == r.message and v.get("id") == r.id and v.get("doc_id") == r.doc_id
+        assert v.get("isFullText") == r.is_full_text
+        stamp = r.ingest_ts.replace(tzinfo=None) if r.ingest_ts.tzinfo else r.ingest_ts
+        assert v["@timestamp"] == stamp.strftime("%Y-%m-%dT%H:%M:%S.") + f"{stamp.microsecond // 1000:03d}Z"
+        assert (w.key is None) == (r.doc_id is None)
+        if w.key is not None:
+            assert bytes(w.key).decode("utf-8") == str(r.doc_id)

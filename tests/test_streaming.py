@@ -82,3 +82,13 @@ def test_router_stream_equals_batch(spark, scale):
     from parlance.plans import messages as MP
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(S.router_stream_job(spark, data_dir), MP.ROUTER_INGEST_SQL, data_dir)
+
+
+def test_summary_stream_equals_batch(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    records = read_table(spark, data_dir, "topic_records")
+    got = S.summary_stream_job(spark, data_dir)
+    want = _batch(records, "summary", jobs.summary_records())
+    assert sorted_rows(got.select(want.columns).collect()) == sorted_rows(want.collect())
+    n = records.where(F.col("topic") == "summary").select("partition", "offset").distinct().count()
+    assert got.count() == n

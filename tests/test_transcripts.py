@@ -194,3 +194,38 @@ def test_join_matcher_equals_map_matcher(spark, scale):
     tags_map = entities.iob_tags(chunks, entities.Gazetteer.from_table(table))
     tags_join = entities.iob_tags(chunks, joined)
     assert sorted(map(tuple, tags_map.collect())) == sorted(map(tuple, tags_join.collect()))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_mention_reports_brute_force(spark, scale):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    gaz_rows = pq.read_table(os.path.join(data_dir, "gazetteer.parquet")).to_pylist()
+    gaz = {r["phrase"]: r["entity_type"] for r in gaz_rows}
+    chunks = P.current_chunks(spark, data_dir).select("doc_id", "id", "text").collect()
+    tags, mentions = {}, []
+    for c in chunks:
+        found = _py_mentions(c.text, gaz)
+        words = c.text.split()
+        for p in range(len(words)):
+            tags[(c.doc_id, c.id, p)] = "O"
+        for i, k, key in found:
+            mentions.append((c.doc_id, key, gaz[key]))
+            for p in range(i, i + k):
+                tags[(c.doc_id, c.id, p)] = ("B-" if p == i else "I-") + gaz[key]
+    got_tags = {(r.doc_id, r.id, r.pos): r.tag for r in P.iob_tags_job(spark, data_dir).collect()}
+    assert got_tags == tags
+    by_type = {}
+    for d, key, t in mentions:
+        n, docs, phrases = by_type.get(t, (0, set(), set()))
+        by_type[t] = (n + 1, docs | {d}, phrases | {key})
+    got = {r.entity_type: (r.n_mentions, r.n_docs, r.n_tags)
+           for r in P.entity_type_distribution_job(spark, data_dir).collect()}
+    assert got == {t: (n, len(d), len(p)) for t, (n, d, p) in by_type.items()}
+    per_tag = {}
+    for d, key, t in mentions:
+        n, docs = per_tag.get(key, (0, set()))
+        per_tag[key] = (n + 1, docs | {d})
+    ranked = sorted(per_tag.items(), key=lambda kv: (-kv[1][0], kv[0].encode("utf-8")))[:10]
+    want = [(i + 1, key, gaz[key], n, len(docs)) for i, (key, (n, docs)) in enumerate(ranked)]
+    got_top = [tuple(r) for r in P.transcript_top_tags_job(spark, data_dir).orderBy("rank").collect()]
+    assert got_top == want
