@@ -251,17 +251,26 @@ def approx_tag_counts_by_doc(entities: DataFrame, rsd: float = 0.02,
 def tag_sentiment(entities: DataFrame, sentiment: DataFrame, k: int = 10,
                   start: str = DASHBOARD_START, end: Column | None = None) -> DataFrame:
     """For each of the ``k`` top tags and each label: distinct chunks mentioning
-    the tag whose sentiment rows (any time) carry the label."""
+    the tag whose sentiment rows (any time) carry the label.
+
+    Both sides are reduced to one row per chunk, (doc_id, id), holding a set:
+    the chunk's top tags (at most ``k``) and its labels (at most three). The
+    two aggregations share their partitioning, so the join adds no exchange,
+    and replayed rows or a hot tag only ever grow a bounded set.
+    """
     top = top_tags(entities, k=k, start=start, end=end).select("tag")
-    tagged = (_tag_rows(entities, start, end)
-              .where(F.col("doc_id").isNotNull() & F.col("id").isNotNull())
-              .join(F.broadcast(top), "tag")
-              .select("tag", "doc_id", "id").distinct())
-    labelled = (sentiment.where(F.col("doc_id").isNotNull() & F.col("id").isNotNull())
-                .select("doc_id", "id", F.explode("result").alias("label"))
-                .where(F.col("label").isin(*LABELS)).distinct())
-    counts = (tagged.join(labelled, ["doc_id", "id"])
-              .groupBy("tag", "label").agg(F.count("*").alias("n_chunks")))
+    chunk_tags = (_tag_rows(entities, start, end)
+                  .where(F.col("doc_id").isNotNull() & F.col("id").isNotNull())
+                  .join(F.broadcast(top), "tag")
+                  .groupBy("doc_id", "id").agg(F.collect_set("tag").alias("tags")))
+    chunk_labels = (sentiment.where(F.col("doc_id").isNotNull() & F.col("id").isNotNull())
+                    .select("doc_id", "id", F.explode("result").alias("label"))
+                    .where(F.col("label").isin(*LABELS))
+                    .groupBy("doc_id", "id").agg(F.collect_set("label").alias("labels")))
+    pairs = (chunk_tags.join(chunk_labels, ["doc_id", "id"])
+             .select(F.explode("tags").alias("tag"), "labels")
+             .select("tag", F.explode("labels").alias("label")))
+    counts = pairs.groupBy("tag", "label").agg(F.count("*").alias("n_chunks"))
     grid = top.select("tag", F.explode(F.array(*[F.lit(l) for l in LABELS])).alias("label"),
                       F.lit(0).cast("long").alias("n_chunks"))
     return (counts.unionByName(grid).groupBy("tag", "label")
