@@ -24,9 +24,6 @@ PHRASE_PUNCTUATION_CHARS = ".,;:!?\"'()[]"
 # The same set as a regex character-class body.
 PHRASE_PUNCTUATION = r""".,;:!?"'()\[\]"""
 
-# Leading punctuation, core, trailing punctuation of one word.
-CORE_PATTERN = f"(?s)^([{PHRASE_PUNCTUATION}]*)(.*?)([{PHRASE_PUNCTUATION}]*)$"
-
 # Leading or trailing characters that are neither letters nor digits.
 NON_ALNUM_EDGES = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
 
@@ -56,23 +53,3 @@ def word_groups(word_array: Column, size: int = CHUNK_WORDS) -> Column:
 def lexicon_key(word: Column) -> Column:
     """Lower-cased word without leading or trailing non-alphanumerics."""
     return F.regexp_replace(F.lower(word), F.lit(NON_ALNUM_EDGES), F.lit(""))
-
-
-def word_core(word: Column) -> Column:
-    return F.regexp_extract(word, CORE_PATTERN, 2)
-
-
-def leading_punctuation(word: Column) -> Column:
-    return F.length(F.regexp_extract(word, CORE_PATTERN, 1))
-
-
-def trailing_punctuation(word: Column) -> Column:
-    return F.length(F.regexp_extract(word, CORE_PATTERN, 3))
-
-
-def word_starts(word_array: Column) -> Column:
-    """Start offsets of words in the text made by joining them with one space."""
-    return F.transform(
-        word_array,
-        lambda w, i: F.aggregate(F.slice(word_array, 1, i), F.lit(0),
-                                 lambda acc, x: acc + F.length(x) + 1))

@@ -36,12 +36,16 @@ def summary_upsert(summaries: DataFrame) -> DataFrame:
     Documents whose calls all failed keep a null-summary row so they are
     known to need another call. Rows without ``doc_id`` are skipped.
     """
-    order = [F.col("summary").isNotNull(), parse_event_time(F.col("timestamp")),
-             F.col("summary"), F.col("timestamp")]
-    return (latest_by_key(summaries.where(F.col("doc_id").isNotNull()), ["doc_id"], order)
+    return (latest_by_key(summaries.where(F.col("doc_id").isNotNull()), ["doc_id"], summary_order())
             .select("doc_id", "timestamp", "summary"))
 
 
+def summary_order() -> list[Column]:
+    """Preference among stored summaries of one document, greatest first."""
+    return [F.col("summary").isNotNull(), parse_event_time(F.col("timestamp")),
+            F.col("summary"), F.col("timestamp")]
+
+
 def merge_into(spark, target_path: str | None, updates: DataFrame, keys: Sequence[str],
                order: Sequence[Column], out_path: str) -> DataFrame:
     """Upsert ``updates`` into the keyed table at ``target_path``.

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from parlance.operators import dashboard as panels
 from parlance.operators import upsert
-from parlance.functions.timefmt import parse_event_time
 from parlance.session import work_dir
 from parlance.sources.tables import read_table
 
@@ -328,9 +327,7 @@ SELECT doc_id, timestamp, summary FROM r WHERE rk = 1"""
 def summary_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert stored summaries into a table keyed by doc_id."""
     rows = _summaries(spark, data_dir).where(F.col("doc_id").isNotNull())
-    order = [F.col("summary").isNotNull(), parse_event_time(F.col("timestamp")),
-             F.col("summary"), F.col("timestamp")]
-    return upsert.merge_into(spark, None, rows, ["doc_id"], order,
+    return upsert.merge_into(spark, None, rows, ["doc_id"], upsert.summary_order(),
                              work_dir(spark, "summary_upsert"))
 
 

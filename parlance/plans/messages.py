@@ -13,6 +13,7 @@ from parlance.operators import messages as M
 from parlance.session import work_dir
 from parlance.sources.audio import audio_scan
 from parlance.sources.tables import read_table
+from parlance.sources.topics import write_topic_files
 
 
 def _events(spark, data_dir):
@@ -97,7 +98,7 @@ def topic_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routed events encoded as topic records (key, JSON value), written by topic."""
     encoded = M.encode_topic_records(_routed(spark, data_dir))
     out = work_dir(spark, "topic_write")
-    encoded.select("topic", "request_id", "key", "value").write.partitionBy("topic").parquet(out)
+    write_topic_files(encoded.select("topic", "request_id", "key", "value"), out)
     return spark.read.parquet(out).select("request_id", "topic", "key", "value")
 
 
@@ -109,7 +110,7 @@ def router_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     one folder per topic with JSON values keyed by doc id."""
     encoded = M.encode_topic_records(_routed(spark, data_dir))
     out = work_dir(spark, "router_ingest")
-    encoded.write.partitionBy("topic").parquet(out)
+    write_topic_files(encoded, out)
     return spark.read.parquet(out).select("request_id", "topic", "ingest_ts", "doc_id", "id",
                                           "message", "is_full_text")
 

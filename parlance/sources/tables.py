@@ -14,14 +14,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table by name with its declared schema (no inference)."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-
-
-def read_table_stream(spark: SparkSession, data_dir: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a stored table as a file stream: every file landing under the
-    folder that matches the table's name is picked up once."""
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
