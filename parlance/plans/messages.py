@@ -222,3 +222,9 @@ def recording_to_topics(recordings: DataFrame, load_recogniser, out_path: str,
     records = M.encode_topic_records(M.route(events)).select("topic", "doc_id", "id", "key", "value")
     records.write.mode("overwrite").partitionBy("topic").parquet(out_path)
     return records.sparkSession.read.parquet(out_path)
+
+
+def audio_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed audio per format and model size: files, readable, corrupt, bytes, WAV seconds."""
+    from parlance.sources.audio import audio_inventory
+    return audio_inventory(read_table(spark, data_dir, "recordings"))

@@ -140,3 +140,35 @@ def test_topic_write_round_trip(spark, scale):
         assert (w.key is None) == (r.doc_id is None)
         if w.key is not None:
             assert bytes(w.key).decode("utf-8") == str(r.doc_id)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_audio_inventory_brute_force(spark, scale):
+    import io
+    import wave
+    import pyarrow.parquet as pq
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    want = {}
+    for r in pq.read_table(os.path.join(data_dir, "recordings.parquet")).to_pylist():
+        ext = r["path"].rsplit(".", 1)[-1].lower() if "." in r["path"] else ""
+        if ext not in ("wav", "mp3"):
+            continue
+        size = r["model_size"] if r["model_size"] in ("tiny", "base", "small", "medium") else None
+        c = r["content"]
+        seconds = None
+        if ext == "wav":
+            try:
+                with wave.open(io.BytesIO(c)) as w:
+                    seconds = w.getnframes() / w.getframerate()
+                ok = True
+            except Exception:
+                ok = False
+        else:
+            ok = len(c) >= 64 and (c[:3] == b"ID3" or (c[0] == 0xFF and c[1] & 0xE0 == 0xE0))
+        n, good, bad, nbytes, secs = want.get((ext, size), (0, 0, 0, 0, None))
+        secs = secs if seconds is None else (secs or 0) + seconds
+        want[(ext, size)] = (n + 1, good + ok, bad + (not ok), nbytes + r["length"], secs)
+    got = {(r.format, r.model_size): (r.n_files, r.n_readable, r.n_corrupt, r.total_bytes,
+                                       None if r.wav_seconds is None else round(r.wav_seconds, 6))
+           for r in P.audio_inventory_job(spark, data_dir).collect()}
+    assert got == {k: v[:4] + (None if v[4] is None else round(v[4], 6),) for k, v in want.items()}
