@@ -148,3 +148,24 @@ def test_approx_median_rank_error(spark, scale):
         above = sum(1 for i in ids if i > r.median_id_approx)
         assert r.median_id_approx in ids
         assert below <= m / 2 + 0.01 * m and above <= m / 2 + 0.01 * m
+
+
+def test_hot_tag_and_hot_document(spark):
+    import random
+    import statistics
+    rng = random.Random(7)
+    rows = []
+    for i in range(30000):
+        doc = 1 if i % 3 == 0 else rng.randrange(2, 400)
+        tag = "Hot Name" if i % 3 != 2 else f"tag{rng.randrange(500)}"
+        rows.append((doc, "2024-07-01T00:00:00.000Z", "chunk", rng.randrange(0, 1400), tag))
+    df = spark.createDataFrame(rows, "doc_id long, timestamp string, text string, id int, entities string")\
+        .repartition(8)
+    med = {r.tag: (r.n, r.median_id) for r in panels.tag_median_position(df).collect()}
+    hot_ids = [r[3] for r in rows if r[4] == "Hot Name"]
+    assert med["Hot Name"] == (len(hot_ids), float(statistics.median(hot_ids)))
+    per_doc = {(r.doc_id, r.tag): r.median_id for r in panels.tag_median_position(df, by=("doc_id",)).collect()}
+    doc1_hot = [r[3] for r in rows if r[0] == 1 and r[4] == "Hot Name"]
+    assert per_doc[(1, "Hot Name")] == float(statistics.median(doc1_hot))
+    counts = {r.doc_id: r.n_mentions for r in panels.tag_counts_by_doc(df).collect()}
+    assert counts[1] == sum(1 for r in rows if r[0] == 1)
