@@ -28,8 +28,16 @@ KEYWORD_MAX_CHARS = 5000
 
 def in_range(df: DataFrame, start: str = DASHBOARD_START, end: Column | None = None,
              time_col: str = "timestamp") -> DataFrame:
-    """Rows whose ISO time string lies in the dashboard range (both ends inclusive)."""
-    return df.where(in_time_range(F.col(time_col), start, end))
+    """Rows whose ISO time string lies in the dashboard range (both ends inclusive).
+
+    An index written partitioned by ``day`` (the UTC date of the time string)
+    also gets the implied day bounds, so whole partitions are pruned.
+    """
+    cond = in_time_range(F.col(time_col), start, end)
+    if "day" in df.columns:
+        last = F.to_date(F.current_timestamp()) if end is None else F.to_date(end)
+        cond = cond & F.col("day").between(utc_day(F.lit(start)), F.date_add(last, 1))
+    return df.where(cond)
 
 
 def label_filter(sentiment: DataFrame, label: str = "positive") -> DataFrame:

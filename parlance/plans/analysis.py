@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlance.functions.timefmt import format_event_time
+from parlance.functions.timefmt import format_event_time, utc_day
 from parlance.operators import dashboard as panels
 from parlance.operators import entities, sentiment, summarize, transcripts
 from parlance.plans.transcripts import current_transcripts
@@ -89,7 +89,13 @@ def corpus_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = work_dir(spark, "corpus_analysis")
     stored = {}
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{run}/{name}")
+        # Results are partitioned by ingest day, so time-range panels prune
+        # whole partitions; summaries have no time filter.
+        if name == "summary_index":
+            df.write.mode("overwrite").parquet(f"{run}/{name}")
+        else:
+            (df.withColumn("day", utc_day(F.col("timestamp"))).write.mode("overwrite")
+             .partitionBy("day").parquet(f"{run}/{name}"))
         stored[name] = spark.read.parquet(f"{run}/{name}")
     return dashboard_answers(stored["sentiment_index"], stored["entity_index"],
                              stored["summary_index"])

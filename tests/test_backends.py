@@ -181,3 +181,18 @@ def test_result_sink_roundtrip(spark, tmp_path):
     scanned = read_results(spark, str(tmp_path / "index"), "sentiment_index")
     assert scanned.count() == 3 and scanned.where(F.col("ts").isNull()).count() == 0
     assert spark.table("sentiment_index").count() == 3
+
+
+def test_day_partitioned_index_prunes_and_agrees(spark, tmp_path):
+    from parlance.functions.timefmt import utc_day
+    from parlance.operators import dashboard as panels
+    rows = [(1, f"2024-0{m}-1{d}T10:00:00.000Z", "t", d, f"tag{d % 3}") for m in (5, 6, 7) for d in range(5)]
+    df = spark.createDataFrame(rows, "doc_id long, timestamp string, text string, id int, entities string")
+    path = str(tmp_path / "entity_index")
+    df.withColumn("day", utc_day(F.col("timestamp"))).write.partitionBy("day").parquet(path)
+    stored = spark.read.parquet(path)
+    a = sorted(map(tuple, panels.top_tags(stored).collect()))
+    b = sorted(map(tuple, panels.top_tags(df).collect()))
+    assert a == b
+    plan = panels.in_range(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
