@@ -170,19 +170,16 @@ def tag_first_position(entities: DataFrame, by: Sequence[str] = (), k: int = 5,
     return _rank_terms(counts, by, "tag", k).select(*by, "tag", "n", "first_id")
 
 
-def tag_positions(rows: DataFrame, by: Sequence[str] = (), k: int = 5,
-                  with_first: bool = True) -> DataFrame:
-    """For the ``k`` most mentioned tags of each group: mention count, first
-    chunk id and exact interpolated median chunk id.
+def tag_histogram(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Mentions reduced to counts per (group, tag, id): every entity panel of a
+    scope can be derived from this one table."""
+    return rows.groupBy(*by, "tag", "id").agg(F.count("*").alias("cnt"))
 
-    ``rows`` holds one row per mention with ``tag`` and ``id``. Mentions are
-    reduced to counts per (group, tag, id) first; one window pass over those
-    counts, partitioned by (group, tag), yields each tag's total, first id and
-    the running counts its median is read from; the ranking then keeps ``k``
-    tags per group. A tag holding a large share of all mentions costs no more
-    than its number of distinct ids, and the input is scanned once.
-    """
-    hist = rows.groupBy(*by, "tag", "id").agg(F.count("*").alias("cnt"))
+
+def positions_from_histogram(hist: DataFrame, by: Sequence[str] = (), k: int = 5,
+                             with_first: bool = True) -> DataFrame:
+    """Top ``k`` tags per group with count, first id and exact median id, from
+    per-(group, tag, id) counts (see ``tag_positions``)."""
     per_tag = Window.partitionBy(*by, "tag")
     running = per_tag.orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_id = F.when(F.col("id").isNotNull(), F.col("cnt")).otherwise(0)
@@ -199,6 +196,40 @@ def tag_positions(rows: DataFrame, by: Sequence[str] = (), k: int = 5,
     return _rank_terms(counts, by, "tag", k).select(*by, "tag", "n", *first, "median_id")
 
 
+def tag_positions(rows: DataFrame, by: Sequence[str] = (), k: int = 5,
+                  with_first: bool = True) -> DataFrame:
+    """For the ``k`` most mentioned tags of each group: mention count, first
+    chunk id and exact interpolated median chunk id.
+
+    ``rows`` holds one row per mention with ``tag`` and ``id``. Mentions are
+    reduced to counts per (group, tag, id) first; one window pass over those
+    counts, partitioned by (group, tag), yields each tag's total, first id and
+    the running counts its median is read from; the ranking then keeps ``k``
+    tags per group. A tag holding a large share of all mentions costs no more
+    than its number of distinct ids, and the input is scanned once.
+    """
+    return positions_from_histogram(tag_histogram(rows, by), by, k, with_first)
+
+
+def entity_panels(entities: DataFrame, by: Sequence[str] = (), start: str = DASHBOARD_START,
+                  end: Column | None = None) -> dict[str, DataFrame]:
+    """The five entity panels of one scope, all derived from one histogram of
+    in-range mentions, so a query that combines them scans the index once."""
+    hist = tag_histogram(_tag_rows(entities, start, end), by)
+    counts = hist.groupBy(*by, "tag").agg(F.sum("cnt").alias("n"), F.min("id").alias("first_id"))
+    with_id = F.when(F.col("id").isNotNull(), F.col("cnt")).otherwise(0)
+    totals = hist.groupBy(*by).agg(F.coalesce(F.sum(with_id), F.lit(0)).alias("n_mentions"),
+                                   F.count_distinct("id").alias("n_chunks"),
+                                   F.count_distinct("tag").alias("n_tags"))
+    return {
+        "top_tags": _rank_terms(counts, by, "tag", 10).select(*by, "rank", "tag", "n"),
+        "tag_first_position": _rank_terms(counts, by, "tag", 5).select(*by, "tag", "n", "first_id"),
+        "tag_median_position": positions_from_histogram(hist, by, 5, with_first=False),
+        "tag_count": totals.select(*by, "n_mentions"),
+        "tag_unique_count": totals.select(*by, *(["n_mentions"] if by else []), "n_chunks", "n_tags"),
+    }
+
+
 def tag_median_position(entities: DataFrame, by: Sequence[str] = (), k: int = 5,
                         start: str = DASHBOARD_START, end: Column | None = None) -> DataFrame:
     """For the ``k`` most mentioned tags: mention count and exact median chunk id."""

@@ -29,18 +29,18 @@ def _rows(df: DataFrame, panel: str, by: Sequence[str]) -> DataFrame:
 
 def dashboard_answers(sentiment_index: DataFrame, entity_index: DataFrame,
                       summary_index: DataFrame, scopes=((), ("doc_id",))) -> DataFrame:
-    """All eight panels for each scope, whole index and per document by default."""
+    """All eight panels for each scope, whole index and per document by default.
+
+    The entity panels of a scope share one histogram of mentions, so the
+    entity index is read once per scope rather than once per panel.
+    """
     parts = []
     for by in scopes:
+        ents = panels.entity_panels(entity_index, by)
         parts += [
             _rows(panels.sentiment_distribution(sentiment_index, by), "sentiment_distribution", by),
             _rows(panels.sentiment_timeline(sentiment_index, by), "sentiment_timeline", by),
-            _rows(panels.top_tags(entity_index, by), "top_tags", by),
-            _rows(panels.tag_first_position(entity_index, by), "tag_first_position", by),
-            _rows(panels.tag_median_position(entity_index, by), "tag_median_position", by),
-            _rows(panels.tag_count(entity_index, by), "tag_count", by),
-            _rows(panels.tag_unique_count(entity_index) if not by
-                  else panels.tag_counts_by_doc(entity_index), "tag_unique_count", by),
+            *[_rows(df, name, by) for name, df in ents.items()],
             _rows(panels.summary_extract(summary_index, by), "summary_extract", by),
         ]
     out = parts[0]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parlance.operators import dashboard as panels
 from parlance.plans import dashboard as D
-from tests.oracle import assert_same
+from tests.oracle import assert_same, sorted_rows
 
 CASES = [
     ("time_range_filter", D.time_range_filter_job, D.TIME_RANGE_FILTER_SQL),
@@ -169,3 +169,18 @@ def test_hot_tag_and_hot_document(spark):
     assert per_doc[(1, "Hot Name")] == float(statistics.median(doc1_hot))
     counts = {r.doc_id: r.n_mentions for r in panels.tag_counts_by_doc(df).collect()}
     assert counts[1] == sum(1 for r in rows if r[0] == 1)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_shared_entity_panels_equal_single_panels(spark, scale):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    ents = D._entities(spark, data_dir)
+    for by in ((), ("doc_id",)):
+        shared = panels.entity_panels(ents, by)
+        singles = {"top_tags": panels.top_tags(ents, by), "tag_first_position": panels.tag_first_position(ents, by),
+                   "tag_median_position": panels.tag_median_position(ents, by),
+                   "tag_count": panels.tag_count(ents, by),
+                   "tag_unique_count": panels.tag_unique_count(ents) if not by else panels.tag_counts_by_doc(ents)}
+        for name, df in singles.items():
+            assert shared[name].columns == df.columns, name
+            assert sorted_rows(shared[name].collect()) == sorted_rows(df.collect()), name
