@@ -112,10 +112,22 @@ def sentiment_timeline(sentiment: DataFrame, by: Sequence[str] = (),
     each group's id range; buckets between the first and last are filled with
     zeros by unioning a generated grid, so no join is needed.
     """
-    rows = in_range(sentiment, start, end).where(F.col("id").isNotNull())
-    per_label = [F.sum(F.when(F.array_contains("result", F.lit(l)), F.size("result"))
-                       .otherwise(0)).cast("long").alias(l) for l in LABELS]
-    hist = rows.groupBy(*by, "id").agg(*per_label)
+    return timeline_from_histogram(sentiment_histogram(in_range(sentiment, start, end), by), by,
+                                   max_bars)
+
+
+def sentiment_histogram(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per (group, id): rows carrying each label (``rows_<label>``) and result
+    elements of those rows (``<label>``); both sentiment panels derive from it."""
+    return rows.groupBy(*by, "id").agg(
+        *[F.count_if(F.array_contains("result", F.lit(l))).alias(f"rows_{l}") for l in LABELS],
+        *[F.sum(F.when(F.array_contains("result", F.lit(l)), F.size("result")).otherwise(0))
+          .cast("long").alias(l) for l in LABELS])
+
+
+def timeline_from_histogram(hist: DataFrame, by: Sequence[str] = (),
+                            max_bars: float = MAX_BARS) -> DataFrame:
+    hist = hist.where(F.col("id").isNotNull()).select(*by, "id", *LABELS)
     span_w = Window.partitionBy(*by)
     hist = (hist.withColumn("_lo", F.min("id").over(span_w))
             .withColumn("_hi", F.max("id").over(span_w)))
@@ -138,6 +150,16 @@ def sentiment_timeline(sentiment: DataFrame, by: Sequence[str] = (),
             .select(*by, "bucket", "label", "n", "width"))
 
 
+def sentiment_panels(sentiment: DataFrame, by: Sequence[str] = (), start: str = DASHBOARD_START,
+                     end: Column | None = None) -> dict[str, DataFrame]:
+    """Distribution and timeline of one scope from one per-(group, id) histogram."""
+    hist = sentiment_histogram(in_range(sentiment, start, end), by)
+    counts = hist.groupBy(*by).agg(*[F.coalesce(F.sum(f"rows_{l}"), F.lit(0)).alias(l)
+                                     for l in LABELS])
+    return {"sentiment_distribution": _label_shares(counts, by),
+            "sentiment_timeline": timeline_from_histogram(hist, by)}
+
+
 def sentiment_by_day(sentiment: DataFrame, start: str = DASHBOARD_START,
                      end: Column | None = None) -> DataFrame:
     """Rows per UTC calendar day and label, three rows for every day with data."""

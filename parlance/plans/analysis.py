@@ -31,15 +31,16 @@ def dashboard_answers(sentiment_index: DataFrame, entity_index: DataFrame,
                       summary_index: DataFrame, scopes=((), ("doc_id",))) -> DataFrame:
     """All eight panels for each scope, whole index and per document by default.
 
-    The entity panels of a scope share one histogram of mentions, so the
-    entity index is read once per scope rather than once per panel.
+    The sentiment panels of a scope share one histogram per chunk id and the
+    entity panels one histogram of mentions, so each index is read once per
+    scope rather than once per panel.
     """
     parts = []
     for by in scopes:
+        sents = panels.sentiment_panels(sentiment_index, by)
         ents = panels.entity_panels(entity_index, by)
         parts += [
-            _rows(panels.sentiment_distribution(sentiment_index, by), "sentiment_distribution", by),
-            _rows(panels.sentiment_timeline(sentiment_index, by), "sentiment_timeline", by),
+            *[_rows(df, name, by) for name, df in sents.items()],
             *[_rows(df, name, by) for name, df in ents.items()],
             _rows(panels.summary_extract(summary_index, by), "summary_extract", by),
         ]

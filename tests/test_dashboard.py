@@ -184,3 +184,16 @@ def test_shared_entity_panels_equal_single_panels(spark, scale):
         for name, df in singles.items():
             assert shared[name].columns == df.columns, name
             assert sorted_rows(shared[name].collect()) == sorted_rows(df.collect()), name
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_shared_sentiment_panels_equal_single_panels(spark, scale):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    sent = D._sentiment(spark, data_dir)
+    for by in ((), ("doc_id",)):
+        shared = panels.sentiment_panels(sent, by)
+        singles = {"sentiment_distribution": panels.sentiment_distribution(sent, by),
+                   "sentiment_timeline": panels.sentiment_timeline(sent, by)}
+        for name, df in singles.items():
+            assert shared[name].columns == df.columns, name
+            assert sorted_rows(shared[name].collect()) == sorted_rows(df.collect()), name
