@@ -11,11 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlance.llm import quality_classifier, secret_scan
+from parlance.llm import disclosure, quality_classifier, quality_votes, secret_scan
+from parlance.llm.license_scan import scan_licenses
+from parlance.llm.near_duplicates import near_duplicates
 from parlance.llm.packing import load_byte_bpe, pack_documents
 from parlance.llm.pieces import PieceCodec, encode_and_decode
 from parlance.llm.url_rules import PAGE_PATTERNS, SiteRule, judge_urls
 from parlance.llm.vector_search import nearest
+from parlance.session import checkpoint_root
 
 SITE_RULES = (
     SiteRule("net", "/", "block"),
@@ -29,6 +32,12 @@ def table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataF
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").select(*columns)
 
 
+def with_checkpoints(spark: SparkSession) -> None:
+    """Make ``checkpoint()`` write to the shared folder that the session names."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -100,3 +109,33 @@ def scan_secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     known = F.filter("secrets", lambda s: s["kind"] != "learned")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         _sha256(_listed(known)).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
+
+
+def judge_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document's text and whether the voting rules keep it."""
+    with_checkpoints(spark)
+    docs = table(spark, data_dir, "documents", "doc_id", "text")
+    judged = quality_votes.judge_quality(docs, quality_votes.fit_votes(docs))
+    return judged.select("doc_id", *[f"quality.{c}" for c in (
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")], "quality.posterior")
+
+
+def scan_licenses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice found in the stored documents."""
+    return scan_licenses(table(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def find_personal_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by form, a digest of those and all spans."""
+    with_checkpoints(spark)
+    found = disclosure.find_personal(table(spark, data_dir, "documents", "doc_id", "text"))
+    count = lambda kind: F.size(F.filter("personal", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    formed = F.filter("personal", lambda s: s["kind"] != "term")
+    return found.select("doc_id", *[count(k) for k in ("email", "ip", "card", "phone")],
+                        _sha256(_listed(formed)).alias("base_sha256"), _listed(F.col("personal")).alias("spans"))
+
+
+def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    with_checkpoints(spark)
+    return near_duplicates(table(spark, data_dir, "documents", "doc_id", "text"))
