@@ -55,6 +55,11 @@ def text_measures(text: Column) -> Column:
     return let(words(text), measure)
 
 
+def _once(measures: Column) -> Column:
+    """Measures as a generated column, which later filters can't pull apart and compute again."""
+    return F.explode_outer(F.array(measures))
+
+
 def _vote(bad: Column, good: Column) -> Column:
     return F.when(bad, -1).when(good, 1).otherwise(0)
 
@@ -112,7 +117,7 @@ def fit_votes(docs: DataFrame, text_col: str = "text", rounds: int = 12) -> Vote
     Without documents the starting values hold.
     """
     names = list(votes(F.col("m")))
-    patterns = (docs.select(text_measures(docs[text_col]).alias("m"))
+    patterns = (docs.select(_once(text_measures(docs[text_col])).alias("m"))
                 .select(*[v.alias(k) for k, v in votes(F.col("m")).items()])
                 .groupBy(*names).count().coalesce(1).checkpoint())
     model = VoteModel(0.8, dict.fromkeys(names, 0.98), dict.fromkeys(names, 0.4))
@@ -140,7 +145,8 @@ def judge_quality(docs: DataFrame, model: VoteModel, text_col: str = "text", lea
     windows, always fails; null and empty texts do. The others are kept if their
     posterior is at least ``least``. An input column named ``quality`` is replaced.
     """
-    measured = docs.withColumn("quality", text_measures(docs[text_col]))
+    kept = [docs[c] for c in docs.columns if c.lower() != "quality"]
+    measured = docs.select(*kept, _once(text_measures(docs[text_col])).alias("quality"))
     m = F.col("quality")
     failed = (m["n_words"] < 50) | (m["n_repeat_words"] * 100 > m["n_words"] * 50)
     posterior = model.posterior(votes(m))
