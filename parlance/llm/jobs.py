@@ -115,7 +115,9 @@ def judge_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document's text and whether the voting rules keep it."""
     with_checkpoints(spark)
     docs = table(spark, data_dir, "documents", "doc_id", "text")
-    judged = quality_votes.judge_quality(docs, quality_votes.fit_votes(docs))
+    # The measures are small and needed twice; the texts are not kept.
+    measured = quality_votes.measure_texts(docs).select("doc_id", "quality").checkpoint()
+    judged = quality_votes.judge_quality(measured, quality_votes.fit_votes(measured))
     return judged.select("doc_id", *[f"quality.{c}" for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")], "quality.posterior")
 

@@ -55,11 +55,6 @@ def text_measures(text: Column) -> Column:
     return let(words(text), measure)
 
 
-def _once(measures: Column) -> Column:
-    """Measures as a generated column, which later filters can't pull apart and compute again."""
-    return F.explode_outer(F.array(measures))
-
-
 def _vote(bad: Column, good: Column) -> Column:
     return F.when(bad, -1).when(good, 1).otherwise(0)
 
@@ -108,8 +103,15 @@ def _inside(share: float | None, low: float, high: float, otherwise: float) -> f
     return otherwise if share is None else min(max(share, low), high)
 
 
-def fit_votes(docs: DataFrame, text_col: str = "text", rounds: int = 12) -> VoteModel:
-    """Estimate the accuracies from all documents by expectation-maximisation.
+def measure_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Append ``quality``, the measures that the rules look at; a column of that name is replaced."""
+    kept = [docs[c] for c in docs.columns if c.lower() != "quality"]
+    # A generated column can't be pulled apart by later filters and computed again.
+    return docs.select(*kept, F.explode_outer(F.array(text_measures(docs[text_col]))).alias("quality"))
+
+
+def fit_votes(measured: DataFrame, rounds: int = 12) -> VoteModel:
+    """Estimate the accuracies from all measured documents by expectation-maximisation.
 
     Only the number of documents for each combination of votes is kept, at most
     three to the power of the number of rules. Rules are written to blame at
@@ -117,8 +119,7 @@ def fit_votes(docs: DataFrame, text_col: str = "text", rounds: int = 12) -> Vote
     Without documents the starting values hold.
     """
     names = list(votes(F.col("m")))
-    patterns = (docs.select(_once(text_measures(docs[text_col])).alias("m"))
-                .select(*[v.alias(k) for k, v in votes(F.col("m")).items()])
+    patterns = (measured.select(*[v.alias(k) for k, v in votes(F.col("quality")).items()])
                 .groupBy(*names).count().coalesce(1).checkpoint())
     model = VoteModel(0.8, dict.fromkeys(names, 0.98), dict.fromkeys(names, 0.4))
     for _ in range(rounds):
@@ -138,15 +139,13 @@ def fit_votes(docs: DataFrame, text_col: str = "text", rounds: int = 12) -> Vote
     return model
 
 
-def judge_quality(docs: DataFrame, model: VoteModel, text_col: str = "text", least: float = 0.5) -> DataFrame:
-    """Append ``quality``: the measures, ``base_failed``, ``posterior`` and ``kept``.
+def judge_quality(measured: DataFrame, model: VoteModel, least: float = 0.5) -> DataFrame:
+    """Add ``base_failed``, ``posterior`` and ``kept`` to the measures in ``quality``.
 
     A document with fewer than 50 words, or with over half of them in repeated
     windows, always fails; null and empty texts do. The others are kept if their
-    posterior is at least ``least``. An input column named ``quality`` is replaced.
+    posterior is at least ``least``.
     """
-    kept = [docs[c] for c in docs.columns if c.lower() != "quality"]
-    measured = docs.select(*kept, _once(text_measures(docs[text_col])).alias("quality"))
     m = F.col("quality")
     failed = (m["n_words"] < 50) | (m["n_repeat_words"] * 100 > m["n_words"] * 50)
     posterior = model.posterior(votes(m))
