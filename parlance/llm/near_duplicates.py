@@ -81,13 +81,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     another id. One row comes back for each input row.
     """
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    texts = texts.withColumn("text_key", F.md5(F.col("text").cast("binary")))
+    texts = texts.withColumn("text_key", F.unhex(F.md5(F.col("text").cast("binary"))))
     rows = add_columns(texts, "text", FEATURES, lambda: _features).drop("text").checkpoint()
 
-    banded = rows.where("key IS NOT NULL").select("key", "text_key", F.explode("bands").alias("band"))
+    banded = rows.where("key IS NOT NULL").select("key", F.explode("bands").alias("band"))
     leaders = banded.groupBy("band").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader <> last")
-    met = (banded.join(leaders, "band").groupBy("leader", "key").agg(F.min("text_key").alias("text_key"))).checkpoint()
-    wanted = met.groupBy("key").agg(F.min("text_key").alias("wanted_text"))
+    met = banded.join(leaders, "band").select("leader", "key").distinct().checkpoint()
+    wanted = (rows.join(met.select("key").distinct(), "key", "left_semi")
+              .groupBy("key").agg(F.min("text_key").alias("wanted_text")))
     # One text for each wanted set; only those are turned into shingles again.
     found = (texts.select("text", "text_key").join(wanted, F.col("text_key") == F.col("wanted_text"))
              .dropDuplicates(["key"]).select("key", "text"))
