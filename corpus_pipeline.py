@@ -26,7 +26,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the voting rules reject."""
     jobs.with_checkpoints(spark)
-    measured = quality_votes.measure_texts(docs)
+    measured = quality_votes.measure_texts(docs).checkpoint()
     judged = quality_votes.judge_quality(measured, quality_votes.fit_votes(measured))
     return judged.where("quality.kept").select(docs.columns)
 

@@ -101,15 +101,17 @@ def find_personal(docs: DataFrame, text_col: str = "text", **options) -> DataFra
     """
     found = docs.withColumn("personal", personal_spans(F.coalesce(docs[text_col], F.lit(""))))
     terms = disclosing_terms(docs, text_col=text_col, **options)
-    # Only texts with entities can have terms; the others bring no key to the join.
-    key = F.when(F.size("personal") > 0, F.md5(docs[text_col].cast("binary")))
+    # Only texts with entities can have terms; the others are dealt evenly over the join's tasks.
+    found = found.withColumn("join_key", F.when(F.size("personal") > 0, F.md5(F.col(text_col).cast("binary")))
+                             .otherwise(F.monotonically_increasing_id().cast("string")))
     order = F.create_map(*[x for i, k in enumerate(KINDS) for x in (F.lit(k), F.lit(i))])
     every = F.concat("personal", F.coalesce("terms", F.array().cast(NONE)))
     in_order = F.transform(F.array_sort(F.transform(every, lambda s: F.struct(
         s["start"].alias("start"), order[s["kind"]].alias("rank"), s["end"].alias("end"), s["found"].alias("found"),
         s["kind"].alias("kind")))), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"),
                                                        s["end"].alias("end"), s["found"].alias("found")))
-    return found.join(terms, key == terms["text_key"], "left").withColumn("personal", in_order).drop("text_key", "terms")
+    return (found.join(terms, F.col("join_key") == F.col("text_key"), "left").withColumn("personal", in_order)
+            .drop("join_key", "text_key", "terms"))
 
 
 def mask_personal(text: Column, personal: Column) -> Column:

@@ -27,7 +27,7 @@ SPACE = "▁"  # stands for a space inside pieces
 # Runs of letters and runs of other characters, each with the spaces before it.
 SEGMENTS = re.compile(rf"{SPACE}*[^\W\d_]+|{SPACE}*(?:[^\w{SPACE}]|[\d_])+|{SPACE}+")
 WORDS = re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
-MAX_CACHED = 300_000
+MAX_CACHED = 1_000_000
 MAX_CACHED_CHARS = 32
 
 
@@ -54,6 +54,8 @@ class PieceCodec:
         self.scores = {p.piece: p.score for p in model.pieces if p.type == p.NORMAL}
         byte_ids = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == p.BYTE}
         self.byte_ids, self.byte_of = byte_ids, {i: b for b, i in byte_ids.items()}
+        self.is_byte = np.zeros(len(self.pieces), bool)
+        self.is_byte[list(self.byte_of)] = True
         self.shown = [p.replace(SPACE, " ") for p in self.pieces]
         for i, p in enumerate(model.pieces):
             if p.type == p.CONTROL:
@@ -179,7 +181,7 @@ class PieceCodec:
         if not codes:
             return ""
         shown = list(map(self.shown.__getitem__, codes))
-        in_bytes = np.flatnonzero(np.isin(ids, list(self.byte_of))) if self.byte_of else []
+        in_bytes = np.flatnonzero(self.is_byte[ids])
         if len(in_bytes):
             for run in np.split(in_bytes, np.flatnonzero(np.diff(in_bytes) > 1) + 1):
                 raw = bytes(self.byte_of[codes[i]] for i in run)
