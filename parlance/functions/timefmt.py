@@ -24,9 +24,15 @@ def parse_event_time(col: Column) -> Column:
 
 
 def format_event_time(ts: Column) -> Column:
-    """ISO millisecond string in UTC of a timestamp (microseconds truncated)."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    """ISO millisecond string in UTC of a timestamp (microseconds truncated).
+
+    Computed from the epoch value: local wall time is ambiguous when clocks go back.
+    """
+    millis = F.unix_millis(ts)
+    day = F.date_from_unix_date(F.floor(millis / 86_400_000).cast("int")).cast("string")
+    part = lambda size, count: F.floor(F.pmod(millis, F.lit(size * count)) / size)
+    return F.when(ts.isNotNull(), F.format_string(
+        "%sT%02d:%02d:%02d.%03dZ", day, part(3_600_000, 24), part(60_000, 60), part(1000, 60), part(1, 1000)))
 
 
 def in_time_range(col: Column, start: str = DASHBOARD_START,

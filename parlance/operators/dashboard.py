@@ -297,16 +297,17 @@ def tag_counts_by_doc(entities: DataFrame, start: str = DASHBOARD_START,
         F.count_distinct("entities").alias("n_tags"))
 
 
-def approx_tag_counts_by_doc(entities: DataFrame, rsd: float = 0.02,
+def approx_tag_counts_by_doc(entities: DataFrame, log2_size: int = 12,
                              start: str = DASHBOARD_START, end: Column | None = None) -> DataFrame:
     """Per document, HyperLogLog estimates of distinct chunks and tags.
 
+    These sketches count small sets exactly and stay within a few hundredths beyond.
     Each group keeps a fixed-size sketch, so no per-group set of values is
     held; duplicates never change a sketch.
     """
     return in_range(entities, start, end).groupBy("doc_id").agg(
-        F.approx_count_distinct("id", rsd).alias("n_chunks_approx"),
-        F.approx_count_distinct("entities", rsd).alias("n_tags_approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", log2_size)).alias("n_chunks_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("entities", log2_size)).alias("n_tags_approx"))
 
 
 def tag_sentiment(entities: DataFrame, sentiment: DataFrame, k: int = 10,

@@ -19,8 +19,14 @@ JSON_CONTENT_TYPE = "application/json"
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` parses as a JSON object (false for arrays, scalars, junk)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when ``text`` is valid UTF-8 and holds exactly one JSON object and nothing else.
+
+    The JSON reader stops after the first value, so text behind it only shows once the
+    whole is put into an array, which then has another length, and into an object.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    as_value = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
+    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & alone & as_value, F.lit(False))
 
 
 def parse_events(ingest_log: DataFrame) -> DataFrame:
@@ -113,12 +119,9 @@ def bad_value_reason(value: Column) -> Column:
     null or not a string (``no_message``).
     """
     text = value.cast("string")
-    trimmed = F.trim(text)
-    one_object = (F.is_valid_utf8(text) & is_json_object(text)
-                  & trimmed.startswith("{") & trimmed.endswith("}"))
     message_type = F.schema_of_variant(F.variant_get(F.try_parse_json(text), "$.message", "variant"))
     return (F.when(value.isNull() | (F.length(value) == 0), F.lit("null_value"))
-            .when(~one_object, F.lit("not_json"))
+            .when(~is_json_object(text), F.lit("not_json"))
             .when(F.coalesce(message_type, F.lit("")) != F.lit("STRING"), F.lit("no_message")))
 
 

@@ -25,14 +25,18 @@ def read_stream(spark: SparkSession, folder: str, name: str, file_glob: str | No
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a stored table as a file stream with its fixed schema.
 
-    Files under ``folder`` whose names match ``file_glob`` (default
-    ``<name>.parquet``) are each picked up once, in the order they land.
+    The table ``<name>.parquet`` may be one file or a folder of part files. With
+    ``file_glob``, files under ``folder`` whose names match it are read instead.
+    Each file is picked up once, in the order they land.
     """
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", file_glob or f"{name}.parquet"))
+    reader = spark.readStream.schema(TABLES[name])
+    if file_glob:
+        reader, path = reader.option("pathGlobFilter", file_glob), folder
+    else:
+        path = f"{folder.rstrip('/')}/{name}.parque[t]"  # a pattern also takes a single file
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def write_topic_files(records: DataFrame, path: str) -> None:

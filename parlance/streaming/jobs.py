@@ -23,32 +23,18 @@ from parlance.operators import dashboard, entities, messages, sentiment, summari
 RECORD_KEYS = ("partition", "offset")
 
 
-# Above this many topic partitions in one batch, the stored keys are pruned
-# by one overall offset range instead of one range per partition.
-MAX_PARTITION_RANGES = 1000
-
-
 def _existing_keys(spark: SparkSession, sink: str, batch: DataFrame, batch_id: int) -> DataFrame | None:
     """Keys already stored that could collide with the batch: only stored rows
-    whose offsets fall in the batch's range for their partition are read, so
-    Parquet statistics skip the rest of the sink."""
+    within the batch's whole range of offsets are read, so Parquet statistics
+    skip most of the sink."""
     try:
         stored = spark.read.parquet(sink)
     except AnalysisException:
         return None
-    ranges = (batch.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-              .limit(MAX_PARTITION_RANGES + 1).collect())
-    if not ranges:
+    least, most = batch.agg(F.min("offset"), F.max("offset")).first()
+    if least is None:
         return None
-    if len(ranges) > MAX_PARTITION_RANGES:
-        lo, hi = min(r.lo for r in ranges), max(r.hi for r in ranges)
-        near = F.col("offset").between(lo, hi)
-    else:
-        near = None
-        for r in ranges:
-            part = (F.col("partition") == r.partition) & F.col("offset").between(r.lo, r.hi)
-            near = part if near is None else near | part
-    return (stored.where((F.col("batch_id") != batch_id) & near)
+    return (stored.where((F.col("batch_id") != batch_id) & F.col("offset").between(least, most))
             .select(*RECORD_KEYS).distinct())
 
 
@@ -151,10 +137,13 @@ def router_stream(requests: DataFrame, sink: str, checkpoint: str, available_now
     """The router as a stream: parse each posted body, drop those without a
     message, fan chunk messages out to the sentiment and entities topics and
     everything else to summary, and append topic records (JSON value, doc id
-    key) to one folder per topic. Stateless, so the file sink's commit log
-    gives exactly-once output."""
+    key) to one folder per topic. Each topic has one partition here, and the
+    request id, unique within it, is the offset. Stateless, so the file sink's
+    commit log gives exactly-once output."""
     routed = messages.route(messages.drop_missing_message(messages.parse_events(requests)))
-    records = messages.encode_topic_records(routed.drop("_flag"))
+    records = (messages.encode_topic_records(routed.drop("_flag"))
+               .withColumn("value", F.encode("value", "UTF-8")).withColumn("partition", F.lit(0))
+               .withColumn("offset", F.col("request_id")).withColumn("timestamp", F.col("ingest_ts")))
     writer = (records.writeStream.format("parquet").outputMode("append").partitionBy("topic")
               .option("checkpointLocation", checkpoint))
     if available_now:
