@@ -31,7 +31,7 @@ def without(text: Column, characters: str) -> Column:
     return text
 
 
-def spans(text: Column, pattern: str) -> Column:
+def spans(text: Column, pattern: str | Column) -> Column:
     """All matches of ``pattern``: array of (start, end, found), in code points, end exclusive.
 
     The pieces between matches and the matches themselves add up to the positions.

@@ -1,14 +1,14 @@
 """Removing personal data and the terms that give it away.
 
 Addresses and numbers are found by their form. They are the protected entities.
-A word near one of them may reveal it even when the entity itself is masked. How
-much it reveals follows from the corpus: with p(e) the share of documents that
-hold an entity and p(e|t) its share among those that hold the term, the term's
-information about the entity is log p(e|t) / p(e). If that reaches a given part
-of the entity's own information, -log p(e), the term discloses it and goes too.
-
-Everything runs as built-in functions. Only terms next to entities are candidates,
-so documents without personal data are never changed.
+A word that shares documents with one of them may reveal it even when the entity
+itself is masked. How much it reveals follows from the corpus: with p(e) the share
+of documents that hold an entity and p(e|t) its share among those that hold the
+term, the term's information about the entity is log p(e|t) / p(e). If that reaches
+a given part of the entity's own information, -log p(e), the term discloses it and
+goes too, wherever it stands and also from documents without the entity.
+
+Everything runs as built-in functions.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parlance.llm.columns import WORD, spans
+from parlance.llm.columns import spans
 
 KINDS = ("email", "ip", "card", "phone", "term")
 # Possessive runs and looking back keep the search linear on very long runs.
@@ -24,7 +24,8 @@ EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-NEAR = 80  # characters on either side of an entity in which terms are looked for
+TERM = r"\p{L}{4,}"
+FEW = 200_000  # so many terms fit into every executor's memory
 NONE = "array<struct<kind:string,start:bigint,end:bigint,found:string>>"
 
 
@@ -49,48 +50,50 @@ def personal_spans(text: Column) -> Column:
                  lambda found: F.length(digits(found)).between(9, 15)))
 
 
-def _terms(words: Column) -> Column:
-    """Words as they are compared: lower case, without marks around them, four letters or more."""
-    bare = F.transform(words, lambda w: F.regexp_replace(F.lower(w), r"^[^\p{L}]+|[^\p{L}]+$", ""))
-    return F.filter(bare, lambda w: F.length(w) >= 4)
+def _forms(text: Column) -> Column:
+    """Distinct runs of four letters or more as they are written, outside addresses."""
+    bare = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, EMAIL, " ")).otherwise(text)
+    return F.array_distinct(F.regexp_extract_all(bare, F.lit(TERM), 0))
+
+
+def _terms(text: Column) -> Column:
+    """The same runs as they are compared, in lower case."""
+    return F.array_distinct(F.transform(_forms(text), F.lower))
+
+
+def _text_key(text: Column) -> Column:
+    return F.md5(text.cast("binary"))
 
 
 def disclosing_terms(docs: DataFrame, part: float = 0.9, least_texts: int = 3, text_col: str = "text") -> DataFrame:
-    """Terms next to entities that disclose them: ``text_key``, ``terms`` (kind, start, end, found).
+    """All terms that disclose some entity, in lower case: ``term``.
 
-    A pair of entity and term counts if at least ``least_texts`` different texts hold
-    it. ``part`` is the share of the entity's information that a term may not reach.
+    Entity and term are counted together per whole document. A pair counts if at
+    least ``least_texts`` different texts hold it. ``part`` is the share of the
+    entity's information that a term may not reach.
     """
     texts = docs.select(docs[text_col].alias("text")).where("text IS NOT NULL")
-    held = (texts.select("text", personal_spans(F.col("text")).alias("found")).where(F.size("found") > 0)
-            .groupBy(F.md5(F.col("text").cast("binary")).alias("text_key"))
-            .agg(F.count("*").alias("copies"), F.first("text").alias("text"), F.first("found").alias("found")))
-    # The words around each entity, with their places in the text.
-    around = held.select("text_key", "copies", "text", F.explode("found").alias("e")).select(
-        "text_key", "copies", F.lower("e.found").alias("entity"), F.explode(F.array(
-            F.struct(F.greatest(F.col("e.start") - NEAR, F.lit(0)).alias("at"),
-                     F.least(F.col("e.start"), F.lit(NEAR)).alias("size")),
-            F.struct(F.col("e.end").alias("at"), F.lit(NEAR).cast("long").alias("size")))).alias("side"), "text")
-    near = around.select("text_key", "copies", "entity", "side.at", F.explode(spans(
-        F.substring("text", (F.col("side.at") + 1).cast("int"), F.col("side.size").cast("int")),
-        r"(?<![\p{L}])[\p{L}]{4,}(?![\p{L}@])")).alias("w")).select(
-        "text_key", "copies", "entity", F.lower("w.found").alias("term"),
-        (F.col("at") + F.col("w.start")).alias("start"), (F.col("at") + F.col("w.end")).alias("end"))
-    near = near.checkpoint()
-    once = near.groupBy("entity", "term", "text_key").agg(F.first("copies").alias("copies"))
-    pairs = (once.groupBy("entity", "term").agg(F.count("*").alias("texts"), F.sum("copies").alias("both"))
+    found = F.array_distinct(F.transform(personal_spans(F.col("text")), lambda s: F.lower(s["found"])))
+    held = (texts.select("text", found.alias("entities")).where(F.size("entities") > 0)
+            .select(_text_key(F.col("text")).alias("text_key"), "entities", _terms(F.col("text")).alias("terms"))
+            .groupBy("text_key").agg(F.count("*").alias("copies"), F.first("entities").alias("entities"),
+                                     F.first("terms").alias("terms")).checkpoint())
+    # An entity in fewer texts has no pair that counts, so only the others meet their texts' terms.
+    each = held.select("text_key", "copies", F.explode("entities").alias("entity"))
+    entities = (each.groupBy("entity").agg(F.count("*").alias("texts"), F.sum("copies").alias("with_entity"))
+                .where(F.col("texts") >= least_texts).select("entity", "with_entity"))
+    often = each.join(entities, "entity").groupBy("text_key").agg(F.collect_list("entity").alias("often"))
+    pairs = (held.join(often, "text_key").select("copies", "terms", F.explode("often").alias("entity"))
+             .select("copies", "entity", F.explode("terms").alias("term"))
+             .groupBy("entity", "term").agg(F.count("*").alias("texts"), F.sum("copies").alias("both"))
              .where(F.col("texts") >= least_texts))
-    entities = (near.groupBy("entity", "text_key").agg(F.first("copies").alias("copies"))
-                .groupBy("entity").agg(F.sum("copies").alias("with_entity")))
-    counts = (texts.select(F.explode(F.array_distinct(_terms(F.regexp_extract_all("text", F.lit(WORD), 0)))).alias("term"))
+    counts = (texts.select(F.explode(_terms(F.col("text"))).alias("term"))
               .groupBy("term").agg(F.count("*").alias("with_term")))
-    total = texts.agg(F.count("*").alias("n")).first()["n"]
+    total = texts.count()
     chance = F.col("with_entity") / max(total, 1)
-    tells = F.log(F.least(F.col("both") / F.col("with_term"), F.lit(1.0)) / chance)
-    flagged = (pairs.join(entities, "entity").join(counts, "term")
-               .where((chance < 1) & (tells >= -part * F.log(chance))).select("entity", "term"))
-    return (near.join(flagged, ["entity", "term"]).groupBy("text_key").agg(F.sort_array(F.collect_set(F.struct(
-        F.lit("term").alias("kind"), "start", "end", F.col("term").alias("found")))).alias("terms")))
+    tells = F.log(F.col("both") / F.col("with_term") / chance)
+    return (pairs.join(entities, "entity").join(counts, "term")
+            .where((chance < 1) & (tells >= -part * F.log(chance))).select("term").distinct())
 
 
 def find_personal(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
@@ -99,19 +102,28 @@ def find_personal(docs: DataFrame, text_col: str = "text", **options) -> DataFra
     Positions count code points, the end is exclusive. Null and empty texts have
     none, equal texts have the same. Input columns named ``personal`` are replaced.
     """
-    found = docs.withColumn("personal", personal_spans(F.coalesce(docs[text_col], F.lit(""))))
-    terms = disclosing_terms(docs, text_col=text_col, **options)
-    # Only texts with entities can have terms; the others are dealt evenly over the join's tasks.
-    found = found.withColumn("join_key", F.when(F.size("personal") > 0, F.md5(F.col(text_col).cast("binary")))
-                             .otherwise(F.monotonically_increasing_id().cast("string")))
+    terms = disclosing_terms(docs, text_col=text_col, **options).checkpoint()
+    if terms.count() <= FEW:
+        terms = F.broadcast(terms)
+    text = docs[text_col]
+    told = (docs.select(_text_key(text).alias("text_key"), F.explode(_forms(text)).alias("form"))
+            .join(terms, F.lower("form") == F.col("term")).groupBy("text_key").agg(F.collect_set("form").alias("forms")))
+    # Texts without words can have no terms; they are dealt evenly over the join's tasks.
+    found = docs.withColumn("join_key", F.when(text.rlike(TERM), _text_key(text))
+                            .otherwise(F.monotonically_increasing_id().cast("string")))
+    found = found.join(told, F.col("join_key") == F.col("text_key"), "left").withColumn(
+        "personal", personal_spans(F.coalesce(F.col(text_col), F.lit(""))))
+    whole = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("forms", "|"), F.lit(r")(?!\p{L})"))
+    apart = lambda s: ~F.exists("personal", lambda e: (e["start"] < s["end"]) & (s["start"] < e["end"]))
+    terms = F.when(F.col("forms").isNotNull(), F.transform(F.filter(spans(F.col(text_col), whole), apart), lambda s: F.struct(
+        F.lit("term").alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lower(s["found"]).alias("found"))))
     order = F.create_map(*[x for i, k in enumerate(KINDS) for x in (F.lit(k), F.lit(i))])
-    every = F.concat("personal", F.coalesce("terms", F.array().cast(NONE)))
+    every = F.concat("personal", F.coalesce(terms.cast(NONE), F.array().cast(NONE)))
     in_order = F.transform(F.array_sort(F.transform(every, lambda s: F.struct(
         s["start"].alias("start"), order[s["kind"]].alias("rank"), s["end"].alias("end"), s["found"].alias("found"),
         s["kind"].alias("kind")))), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"),
                                                        s["end"].alias("end"), s["found"].alias("found")))
-    return (found.join(terms, F.col("join_key") == F.col("text_key"), "left").withColumn("personal", in_order)
-            .drop("join_key", "text_key", "terms"))
+    return found.withColumn("personal", in_order).drop("join_key", "text_key", "forms")
 
 
 def mask_personal(text: Column, personal: Column) -> Column:

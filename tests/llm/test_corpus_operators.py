@@ -130,6 +130,18 @@ def test_terms_beside_an_address_disclose_it(spark):
     assert long.select(F.size(disclosure.personal_spans(F.col("text")))).first()[0] == 0
 
 
+def test_disclosing_terms_go_wherever_they_stand(spark):
+    with_checkpoints(spark)
+    rng = random.Random(15)
+    # Made-up texts: the name stands far from the address, and once without it.
+    texts = [f"Zephyrine {prose(rng, 60)} zed@mail.example.com" for _ in range(30)] + [f"{prose(rng, 9)} zephyrine"]
+    found = disclosure.find_personal(frame(spark, texts + [prose(rng, 60) + " again" for _ in range(400)]))
+    for r in found.where("doc_id <= 30").collect():
+        at = r.text.lower().index("zephyrine")
+        assert ("term", at, at + 9) in {(s.kind, s.start, s.end) for s in r.personal}
+    assert found.where("doc_id > 30 AND size(personal) > 0").count() == 0
+
+
 def test_notices_are_found_inside_texts(spark):
     rng = random.Random(6)
     texts = [f"{prose(rng, n)} Released under the MIT License. {prose(rng, 9)}" for n in range(20)] + [
