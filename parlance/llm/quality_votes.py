@@ -82,7 +82,7 @@ class VoteModel:
 
     ``on_good`` and ``on_bad`` hold, by rule, how often a vote on a good or a bad
     document is right. They differ: a rule for one kind of flaw passes most bad
-    documents, but hardly ever blames a good one.
+    documents, but seldom blames a good one.
     """
 
     good: float
@@ -114,9 +114,10 @@ def fit_votes(measured: DataFrame, rounds: int = 12) -> VoteModel:
     """Estimate the accuracies from all measured documents by expectation-maximisation.
 
     Only the number of documents for each combination of votes is kept, at most
-    three to the power of the number of rules. Rules are written to blame at
-    most one good document in fifty, which tells the good class from the bad one.
-    Without documents the starting values hold.
+    three to the power of the number of rules. The starting values, with rules that
+    hardly ever blame a good document, tell the good class from the bad one. From
+    there a rule that misfires may fall to an accuracy of a half on good documents,
+    so that it can't outvote the others. Without documents the starting values hold.
     """
     names = list(votes(F.col("m")))
     patterns = (measured.select(*[v.alias(k) for k, v in votes(F.col("quality")).items()])
@@ -134,7 +135,7 @@ def fit_votes(measured: DataFrame, rounds: int = 12) -> VoteModel:
         new = patterns.agg((F.sum(weight["good"]) / F.sum("count")).alias("share"),
                            *[share(k, "good", 1) for k in names], *[share(k, "bad", -1) for k in names]).first()
         model = VoteModel(_inside(new["share"], 0.5, 0.99, model.good),
-                          {k: _inside(new[f"{k} good"], 0.98, 0.999, model.on_good[k]) for k in names},
+                          {k: _inside(new[f"{k} good"], 0.5, 0.999, model.on_good[k]) for k in names},
                           {k: _inside(new[f"{k} bad"], 0.1, 0.98, model.on_bad[k]) for k in names})
     return model
 

@@ -111,6 +111,16 @@ def test_votes_and_measures(spark):
     quality_votes.fit_votes(measured.limit(0))
 
 
+def test_a_rule_that_misfires_is_outvoted(spark):
+    with_checkpoints(spark)
+    rng = random.Random(14)
+    # Made-up texts: commas make one rule blame every third one, all others call it good.
+    texts = [prose(rng, 90).replace(" ", " " if i % 3 else ", ") for i in range(90)]
+    measured = quality_votes.measure_texts(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert measured.where(quality_votes.votes(F.col("quality"))["marks"] < 0).count() == 30
+    assert quality_votes.judge_quality(measured, quality_votes.fit_votes(measured)).where("quality.kept").count() == 90
+
+
 def test_terms_beside_an_address_disclose_it(spark):
     with_checkpoints(spark)
     rng = random.Random(5)
