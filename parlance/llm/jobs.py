@@ -16,7 +16,7 @@ from parlance.llm.license_scan import scan_licenses
 from parlance.llm.near_duplicates import near_duplicates
 from parlance.llm.packing import load_byte_bpe, pack_documents
 from parlance.llm.pieces import PieceCodec, encode_and_decode
-from parlance.llm.url_rules import PAGE_PATTERNS, SiteRule, judge_urls
+from parlance.llm.url_rules import HOST_PATTERNS, PAGE_PATTERNS, SiteRule, judge_urls
 from parlance.llm.vector_search import nearest
 from parlance.session import checkpoint_root
 
@@ -66,7 +66,7 @@ def piece_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict for the URL of every stored page."""
     return judge_urls(table(spark, data_dir, "pages", "page_id", "url"),
-                      (*SITE_RULES, *PAGE_PATTERNS)).select("page_id", "host", "path", "rule", "verdict")
+                      (*SITE_RULES, *PAGE_PATTERNS, *HOST_PATTERNS)).select("page_id", "host", "path", "rule", "verdict")
 
 
 def held_out(doc_id: Column) -> Column:

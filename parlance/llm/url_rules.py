@@ -45,19 +45,29 @@ class SiteRule:
 
 @dataclass(frozen=True)
 class PatternRule:
-    """A verdict for URLs whose path holds ``pattern``, in which ``*`` stands for anything."""
+    """A verdict for URLs whose path or host holds ``pattern``, in which ``*`` stands for anything.
+
+    In a host, ends of the pattern without ``*`` are ends of a run of letters and digits.
+    """
 
     pattern: str
     verdict: str
+    part: str = "path"
 
     @property
     def name(self) -> str:
         return self.pattern
 
     def regex(self) -> str:
+        if self.part == "host":
+            first = "" if self.pattern.startswith("*") else r"(?:[^\n]*[^a-z0-9\n])?"
+            last = "" if self.pattern.endswith("*") else r"(?![a-z0-9])"
+            return first + r"[^\n]*".join(map(re.escape, self.pattern.split("*"))) + last
         return r"[^\n]*\n.*" + ".*".join(map(re.escape, self.pattern.split("*")))
 
     def tokens(self) -> set[str]:
+        if self.part == "host":
+            return {*re.findall(r"(?<![a-z0-9*])[a-z0-9]+(?![a-z0-9*])", self.pattern)}
         return {*re.findall(r"(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])", self.pattern.lower())}
 
 
@@ -65,6 +75,14 @@ class PatternRule:
 PAGE_PATTERNS = tuple(PatternRule(p, "block") for p in (
     "/cart/", "/checkout/", "/login/", "/register/", "/search/", "/wp-admin/", "/wp-json/"))
 
+# Words in the names of hosts for gambling, adult content, pills, spam and advertising.
+HOST_PATTERNS = tuple(PatternRule(p, "block", "host") for p in (
+    "*casino*", "bet", "bets", "betting", "bingo", "gambling", "jackpot", "lottery", "poker", "roulette", "slots",
+    "sportsbook", "*porn*", "adult", "escort", "escorts", "hentai", "nude", "nudes", "sex", "xxx",
+    "*viagra*", "cialis", "levitra", "pharmacy", "pills", "tramadol", "xanax",
+    "linkfarm", "spam", "spammer", "ad", "adclick", "ads", "adserver", "adservice", "advert", "advertising",
+    "adverts", "banners", "doubleclick", "popads", "popunder"))
+
 
 def split_url(url: str | None) -> tuple[str, str]:
     """Host (A to Z in lower case) and path; both empty for null or without ``://``."""

@@ -19,7 +19,7 @@ from parlance.llm.near_duplicates import near_duplicates
 from parlance.llm.packing import load_byte_bpe, pack_documents
 from parlance.llm.pieces import PieceCodec, encode_and_decode
 from parlance.llm.signature_trees import Similar
-from parlance.llm.url_rules import PAGE_PATTERNS, judge_urls
+from parlance.llm.url_rules import HOST_PATTERNS, PAGE_PATTERNS, judge_urls
 from parlance.llm.vector_search import nearest
 
 ODD = ["", None, " \t\n", "word", "a b c d e f " * 400, "ein   Satz,\nzwei é一🙂", "word"]
@@ -79,6 +79,15 @@ def test_urls_follow_the_longest_rule(spark):
         assert (r.rule, r.verdict) == urls[r.url], r
 
 
+def test_hosts_are_blocked_by_their_words(spark):
+    blocked = ["http://m.casino-win.example.com/a", "http://free-bets.io", "https://www.CHEAP-pills.io/x?y", "http://adult-x.io/",
+               "http://spam-farm.io/", "http://ads-track.io/", "http://mycasino24.io/"]
+    allowed = ["http://alphabets.io/", "http://loads.io/ads", "http://essex.io/casino", "http://a.io/spam-farm.io"]
+    df = spark.createDataFrame([(u,) for u in blocked + allowed], "url string")
+    rows = judge_urls(df, (*SITE_RULES, *PAGE_PATTERNS, *HOST_PATTERNS)).collect()
+    assert {r.url for r in rows if r.verdict == "block"} == {*blocked}
+
+
 def test_classifier_on_held_out_texts(spark):
     rng = random.Random(3)
     good = [prose(rng, 80) for _ in range(80)]
