@@ -178,7 +178,7 @@ def train(texts: Sequence[str], recall: float = 0.95, seed: int = 5) -> CharNet:
 def fit(docs: DataFrame, rows: int = 800, text_col: str = "text") -> CharNet:
     """Train on at most ``rows`` different texts with findings of known form, chosen by hash."""
     found = docs.select(docs[text_col].alias("text")).where(F.col("text").rlike(KNOWN_FORMS))
-    sample = found.orderBy(F.xxhash64("text"), "text").limit(rows).distinct().orderBy("text")
+    sample = found.distinct().orderBy(F.xxhash64("text"), "text").limit(rows).orderBy("text")
     return train([r["text"] for r in sample.collect()])
 
 

@@ -237,6 +237,16 @@ def test_secrets_are_found_and_redacted(spark):
     assert clean[61] == "[secret] [secret] secret=abc" and clean[60] == rows[60].text and clean[63] is None
 
 
+def test_copies_leave_room_for_other_texts_in_the_sample(spark, monkeypatch):
+    # Made-up credentials; the text that sorts first has more copies than the sample has rows.
+    texts = [f"password: made-up-{i}" for i in range(12)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    first = docs.orderBy(F.xxhash64("text")).first().text
+    monkeypatch.setattr(secret_scan, "train", list)
+    sample = secret_scan.fit(docs.union(spark.createDataFrame([(first,)] * 30, "text string")), rows=10)
+    assert len({*sample}) == len(sample) == 10
+
+
 @pytest.mark.parametrize("tables", ["sf0.001"])
 def test_pipeline_runs_over_stored_tables(spark, tables):
     import corpus_pipeline
