@@ -169,6 +169,25 @@ def test_notices_are_found_inside_texts(spark):
     assert found == {(i, "MIT") for i in range(20)}
 
 
+def test_common_licenses_are_told_apart(spark):
+    rng = random.Random(16)
+    wanted = {
+        "Copyright 2020 A. All rights reserved.": "LicenseRef-All-Rights-Reserved",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "MIT",
+        "Licensed under the GNU General Public License, version 2.": "GPL-2.0-only",
+        "Licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
+        "you may use it under the Apache License 2.0 only": "Apache-2.0", "subject to the Mozilla Public License, v. 2.0.": "MPL-2.0",
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0-only",
+        "Licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0-only",
+        "see https://creativecommons.org/licenses/by-nc-sa/4.0/": "CC-BY-NC-SA-4.0",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 3.0": "CC-BY-NC-SA-3.0",
+        "Redistribution and use in source and binary forms, with or without modification": "LicenseRef-BSD"}
+    texts = [f"{prose(rng, 11 + i)} {notice} {prose(rng, 30)}" for i, notice in enumerate(wanted)]
+    found = {(r.doc_id, r.license) for r in scan_licenses(frame(spark, texts)).collect()}
+    assert found == {*enumerate(wanted.values())}
+
+
 def test_nearest_equals_brute_force(spark):
     rng = np.random.default_rng(7)
     vectors = rng.normal(size=(300, 8)).astype(np.float32)
