@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlance.llm import disclosure, quality_classifier, quality_votes, secret_scan
+from parlance.llm.byte_bpe import decode_documents, encode_documents
+from parlance.llm.lexical_search import search
 from parlance.llm.license_scan import scan_licenses
+from parlance.llm.merkle import fold, prove_rows, row_digest, siblings
 from parlance.llm.near_duplicates import near_duplicates
 from parlance.llm.packing import load_byte_bpe, pack_documents
 from parlance.llm.pieces import PieceCodec, encode_and_decode
@@ -141,3 +144,39 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     with_checkpoints(spark)
     return near_duplicates(table(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def ranked_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matching documents for every benchmark item."""
+    return search(table(spark, data_dir, "documents", "doc_id", "text"), table(spark, data_dir, "benchmark", "item_id", "text"))
+
+
+LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def altered_text(doc_id: Column, text: Column) -> Column:
+    """The text in small letters for a third of all documents, to see whether a proof notices."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.when(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 0, F.translate(text, capitals, capitals.lower())).otherwise(text)
+
+
+def manifest_proofs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proof for every document, and the root that its text leads to after some were altered."""
+    with_checkpoints(spark)
+    docs = table(spark, data_dir, "documents", *LEAF_COLUMNS)
+    leaf = row_digest([docs[c] for c in LEAF_COLUMNS])
+    seen = row_digest([*[docs[c] for c in LEAF_COLUMNS[:-1]], altered_text(docs["doc_id"], docs["text"])])
+    proved = prove_rows(docs.select("doc_id", "lang", leaf.alias("leaf"), seen.alias("seen")), "lang", "doc_id", "leaf")
+    folded = proved.withColumn("folded_root", fold(F.col("seen"), F.col("path")))
+    return folded.select("doc_id", "leaf", "subroot", "root", _sha256(siblings(F.col("path"))).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def byte_bpe_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded to byte-level tokens and decoded again."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = encode_documents(table(spark, data_dir, "documents", "doc_id", "text"), ranks)
+    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decode_documents(encoded, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), _sha256(listed).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
