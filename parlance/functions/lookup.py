@@ -1,19 +1,21 @@
 """Small reference tables turned into lookup maps.
 
 The sentiment lexicon and the gazetteer are fixed-size tables. Looking them
-up through a map literal keeps classification and matching row-local: no
-explode, no join and no shuffle per chunk. The map is only built when the
-table is provably small; callers fall back to a join otherwise.
+up through constant maps keeps classification and matching row-local: no
+explode, no join and no shuffle per chunk. The maps are only built when the
+table is provably small; callers join a larger one.
 """
 
 from __future__ import annotations
 
 import json
+import zlib
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest reference table inlined into a plan as a map literal.
+# Largest reference table inlined into a plan; a few megabytes.
 MAX_LOOKUP_ROWS = 100_000
 
 
@@ -28,11 +30,16 @@ def is_bounded(df: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def map_literal(keys: list, values: list, key_type: str, value_type: str) -> Column:
-    """A constant ``map<key_type, value_type>`` column.
+def hashed_lookup(keys: Sequence[str], values: Sequence, value_type: str) -> Callable[[Column], Column]:
+    """A constant table as a function from a key column to its value, null when unknown.
 
-    The pairs travel as one JSON string literal that the optimizer folds into
-    a map once, which keeps the plan small however many entries there are.
+    Spark searches a map entry by entry, so the entries are dealt into many small maps
+    by the key's checksum: a lookup costs the same however many entries there are. They
+    travel as one JSON string literal, which the optimizer turns into maps once.
     """
-    payload = json.dumps(dict(zip(keys, values)), ensure_ascii=False)
-    return F.from_json(F.lit(payload), f"map<{key_type},{value_type}>")
+    table = dict(zip(keys, values))
+    maps: list[dict] = [{} for _ in range(max(1, len(table) // 2))]
+    for key, value in table.items():
+        maps[zlib.crc32(key.encode()) % len(maps)][key] = value
+    literal = F.from_json(F.lit(json.dumps(maps, ensure_ascii=False)), f"array<map<string,{value_type}>>")
+    return lambda key: F.try_element_at(F.get(literal, (F.crc32(key.cast("binary")) % len(maps)).cast("int")), key)

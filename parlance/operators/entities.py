@@ -1,7 +1,7 @@
 """Entity mentions: gazetteer matching, IOB tags, span merging, capitalised runs.
 
-Gazetteer matching is row-local: the fixed-size gazetteer becomes a map
-literal, every chunk is matched inside its own task by higher-order
+Gazetteer matching is row-local: the fixed-size gazetteer becomes constant
+maps, every chunk is matched inside its own task by higher-order
 functions, and no per-chunk join or regrouping shuffle is needed. The same
 expression serves batch tables and streams.
 """
@@ -9,12 +9,13 @@ expression serves batch tables and streams.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parlance.functions.lookup import MAX_LOOKUP_ROWS, bounded_rows, map_literal
+from parlance.functions.lookup import MAX_LOOKUP_ROWS, bounded_rows, hashed_lookup
 from parlance.functions.text import (CAPITALISED_RUN, PHRASE_PUNCTUATION, PHRASE_PUNCTUATION_CHARS,
                                      WHITESPACE_CLASS, words)
 
@@ -26,16 +27,14 @@ class Gazetteer:
     """Known entity phrases keyed by their single-spaced words.
 
     A gazetteer of at most ``limit`` phrases (the normal, fixed-size case) is
-    held as lookup maps folded into the plan, so matching is row-local;
-    ``first_words`` lets only words that can open a mention be tried. A
+    folded into the plan as an index by first word, so matching is row-local:
+    ``opened_by`` gives the phrases that a word can open, longest first. A
     larger one is kept as a table of (key, phrase, entity_type, k) and joined
     to the candidate phrases instead.
     """
 
     max_words: int
-    types: Column | None = None
-    phrases: Column | None = None
-    first_words: Column | None = None
+    opened_by: Callable[[Column], Column] | None = None
     table: DataFrame | None = None
 
     @classmethod
@@ -43,21 +42,19 @@ class Gazetteer:
         rows = bounded_rows(gazetteer.select("phrase", "entity_type"), limit)
         if rows is None:
             return cls._as_table(gazetteer)
-        keys, types, phrases, firsts, max_words = [], [], [], {}, 1
+        phrases, max_words = {}, 1
         for r in rows:
             parts = r.phrase.split()
             # A phrase word with punctuation at an edge can never equal a
             # word's core, so such a phrase never matches.
-            if not parts or any(_EDGE.search(p) for p in parts):
-                continue
-            keys.append(" ".join(parts))
-            types.append(r.entity_type)
-            phrases.append(r.phrase)
-            firsts[parts[0]] = True
-            max_words = max(max_words, len(parts))
-        return cls(max_words, map_literal(keys, types, "string", "string"),
-                   map_literal(keys, phrases, "string", "string"),
-                   map_literal(list(firsts), list(firsts.values()), "string", "boolean"))
+            if parts and not any(_EDGE.search(p) for p in parts):
+                phrases[tuple(parts)] = {"k": len(parts), "words": " ".join(parts), "key": r.phrase, "entity_type": r.entity_type}
+                max_words = max(max_words, len(parts))
+        index: dict[str, list] = {}
+        for parts in sorted(phrases, key=len, reverse=True):
+            index.setdefault(parts[0], []).append(phrases[parts])
+        return cls(max_words, hashed_lookup(
+            list(index), list(index.values()), "array<struct<k:int,words:string,key:string,entity_type:string>>"))
 
     @classmethod
     def _as_table(cls, gazetteer: DataFrame) -> "Gazetteer":
@@ -79,20 +76,18 @@ def _strip_edges(c: Column) -> Column:
     return F.btrim(c, F.lit(PHRASE_PUNCTUATION_CHARS))
 
 
-def _candidate(i: Column, k: int, n: Column, types: Column | None) -> Column:
-    key = _strip_edges(F.array_join(F.slice("_w", i + 1, k), " "))
-    kind = F.when(i + k <= n, F.try_element_at(types, key)) if types is not None else F.lit(None)
-    return F.struct(i.cast("int").alias("start"), F.lit(k).alias("k"), key.alias("key"),
-                    kind.cast("string").alias("entity_type"))
+def _joined(i: Column, k: Column | int) -> Column:
+    """``k`` words from word ``i`` on, as they are compared with phrases."""
+    return _strip_edges(F.array_join(F.slice("_w", i + 1, k), " "))
 
 
-def _best_by_map(gazetteer: Gazetteer) -> Column:
+def _best_by_index(gazetteer: Gazetteer) -> Column:
     """Per word: the longest phrase starting there, or null."""
-    n = F.size("_w")
-    opens = lambda w: F.try_element_at(gazetteer.first_words, _strip_edges(w)).isNotNull()
-    return F.transform("_w", lambda w, i: F.when(opens(w), F.get(F.filter(
-        F.array(*[_candidate(i, k, n, gazetteer.types) for k in range(gazetteer.max_words, 0, -1)]),
-        lambda c: c["entity_type"].isNotNull()), 0)))
+    def longest(w: Column, i: Column) -> Column:
+        found = F.filter(gazetteer.opened_by(_strip_edges(w)), lambda p: _joined(i, p["k"]) == p["words"])
+        return F.get(F.transform(found, lambda p: F.struct(
+            i.cast("int").alias("start"), p["k"].alias("k"), p["key"].alias("key"), p["entity_type"].alias("entity_type"))), 0)
+    return F.transform("_w", longest)
 
 
 def _greedy(best: Column) -> Column:
@@ -114,7 +109,8 @@ def _found_by_join(staged: DataFrame, gazetteer: Gazetteer, keys) -> DataFrame:
     same left-to-right scan."""
     n = F.size("_w")
     cands = F.flatten(F.transform("_w", lambda w, i: F.filter(
-        F.array(*[_candidate(i, k, n, None) for k in range(1, gazetteer.max_words + 1)]),
+        F.array(*[F.struct(i.cast("int").alias("start"), F.lit(k).alias("k"), _joined(i, k).alias("key"))
+                  for k in range(1, gazetteer.max_words + 1)]),
         lambda c: c["start"] + c["k"] <= n)))
     exploded = (staged.select(*keys, F.explode_outer(cands).alias("c")).where(F.col("c").isNotNull())
                 .select(*keys, "c.start", "c.k", "c.key"))
@@ -132,11 +128,6 @@ def _found_by_join(staged: DataFrame, gazetteer: Gazetteer, keys) -> DataFrame:
                                                    F.array().cast(f"array<{MENTION}>"))).drop("_best")
 
 
-def _phrase_of(gazetteer: Gazetteer, key: Column) -> Column:
-    """The phrase as written in the gazetteer (the join path carries it as the key)."""
-    return F.try_element_at(gazetteer.phrases, key) if gazetteer.phrases is not None else key
-
-
 def with_mentions(df: DataFrame, gazetteer: Gazetteer, text_col: str = "text",
                   out_col: str = "mentions", with_offsets: bool = True,
                   keys=("doc_id", "id")) -> DataFrame:
@@ -157,7 +148,7 @@ def with_mentions(df: DataFrame, gazetteer: Gazetteer, text_col: str = "text",
     """
     staged = df.withColumn("_w", words(F.col(text_col)))
     if gazetteer.table is None:
-        staged = staged.withColumn("_found", _greedy(_best_by_map(gazetteer)))
+        staged = staged.withColumn("_found", _greedy(_best_by_index(gazetteer)))
     else:
         if not keys:
             raise ValueError("a gazetteer matched by join needs the row keys")
@@ -165,7 +156,7 @@ def with_mentions(df: DataFrame, gazetteer: Gazetteer, text_col: str = "text",
     if not with_offsets:
         return staged.withColumn(out_col, F.transform("_found", lambda m: F.struct(
             m["start"].alias("start"), m["k"].alias("k"),
-            _phrase_of(gazetteer, m["key"]).alias("entities"),
+            m["key"].alias("entities"),
             m["entity_type"].alias("entity_type")))).drop("_found")
 
     # Word offsets are only worked out for texts that have a mention: one
@@ -190,7 +181,7 @@ def with_mentions(df: DataFrame, gazetteer: Gazetteer, text_col: str = "text",
         return F.struct(m["start"].alias("start"), m["k"].alias("k"),
                         (word_begin(m["start"]) + lead).cast("int").alias("begin"),
                         (word_begin(last_i) + F.length(last) - trail - 1).cast("int").alias("end"),
-                        _phrase_of(gazetteer, m["key"]).alias("entities"),
+                        m["key"].alias("entities"),
                         m["entity_type"].alias("entity_type"))
 
     return (staged.withColumn(out_col, F.transform("_found", located))

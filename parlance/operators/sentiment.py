@@ -8,17 +8,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parlance.functions.lookup import MAX_LOOKUP_ROWS, bounded_rows, map_literal
+from parlance.functions.lookup import MAX_LOOKUP_ROWS, bounded_rows, hashed_lookup
 from parlance.functions.text import lexicon_key, words
 from parlance.operators.dashboard import LABELS
 
 
-def lexicon_map(lexicon: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> Column | None:
-    """The lexicon as a ``map<term, weight>`` literal, or None when it is too large."""
+def lexicon_weights(lexicon: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> Callable[[Column], Column] | None:
+    """The lexicon as a function from a term to its weight, or None when it is too large."""
     rows = bounded_rows(lexicon.select("term", "weight"), limit)
     if rows is None:
         return None
-    return map_literal([r.term for r in rows], [int(r.weight) for r in rows], "string", "int")
+    return hashed_lookup([r.term for r in rows], [int(r.weight) for r in rows], "int")
 
 
 def label_of(score: Column) -> Column:
@@ -26,15 +26,14 @@ def label_of(score: Column) -> Column:
             .otherwise(F.lit("neutral")))
 
 
-def lexicon_score(text: Column, weights: Column) -> Column:
+def lexicon_score(text: Column, weights: Callable[[Column], Column]) -> Column:
     """Sum of lexicon weights over the words of ``text`` (0 when none match).
 
     Each word is lower-cased and stripped of leading and trailing characters
     that are neither letters nor digits before the lookup.
     """
-    return F.aggregate(words(text), F.lit(0),
-                       lambda acc, w: acc + F.coalesce(F.try_element_at(weights, lexicon_key(w)),
-                                                       F.lit(0)))
+    keys = F.transform(words(text), lexicon_key)
+    return F.aggregate(keys, F.lit(0), lambda acc, k: acc + F.coalesce(weights(k), F.lit(0)))
 
 
 def classify_lexicon(chunks: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("doc_id", "id"),
@@ -47,7 +46,7 @@ def classify_lexicon(chunks: DataFrame, lexicon: DataFrame, keys: Sequence[str]
     the chunk ``keys`` to regroup. With ``empty_when_no_words`` a null or
     word-less text gets an empty ``result`` (as the streaming job stores it).
     """
-    weights = lexicon_map(lexicon)
+    weights = lexicon_weights(lexicon)
     if weights is not None:
         scored = chunks.withColumn("score", lexicon_score(F.col(text_col), weights).cast("int"))
     else:

@@ -7,8 +7,6 @@ batch and streaming jobs use.
 
 from __future__ import annotations
 
-import json
-
 from pyspark import keyword_only
 from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -16,9 +14,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parlance.functions.lookup import map_literal
 from parlance.functions.text import CHUNK_WORDS, lexicon_key, words
-from parlance.operators.sentiment import label_of, lexicon_score
+from parlance.operators.sentiment import classify_lexicon
 from parlance.operators.transcripts import chunk_transcripts
 
 
@@ -38,30 +35,24 @@ class ChunkTranscripts(Transformer, DefaultParamsReadable, DefaultParamsWritable
 
 
 class LexiconSentiment(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Scores ``text`` with a term-weight lexicon held as a parameter and adds
-    ``score`` and ``result``."""
+    """Labels chunks with the lexicon stored at ``lexiconPath``; adds ``score`` and ``result``."""
 
-    lexiconJson = Param(Params._dummy(), "lexiconJson", "term to weight, as JSON",
-                        TypeConverters.toString)
+    lexiconPath = Param(Params._dummy(), "lexiconPath", "table of terms and weights", TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, lexiconJson: str = "{}"):
+    def __init__(self, lexiconPath: str = ""):
         super().__init__()
-        self._setDefault(lexiconJson="{}")
+        self._setDefault(lexiconPath="")
         self._set(**self._input_kwargs)
 
     @classmethod
-    def from_table(cls, lexicon: DataFrame, limit: int = 100_000) -> "LexiconSentiment":
-        rows = lexicon.select("term", "weight").limit(limit + 1).collect()
-        if len(rows) > limit:
-            raise ValueError("lexicon too large to hold as a stage parameter")
-        return cls(lexiconJson=json.dumps({r.term: int(r.weight) for r in rows}, ensure_ascii=False))
+    def from_table(cls, lexicon: DataFrame, path: str) -> "LexiconSentiment":
+        """Store the lexicon, of any size, in a new folder ``path`` that later sessions can read."""
+        lexicon.select("term", "weight").write.parquet(path)
+        return cls(lexiconPath=path)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        table = json.loads(self.getOrDefault(self.lexiconJson))
-        weights = map_literal(list(table), list(table.values()), "string", "int")
-        scored = dataset.withColumn("score", lexicon_score(F.col("text"), weights).cast("int"))
-        return scored.withColumn("result", F.array(label_of(F.col("score"))))
+        return classify_lexicon(dataset, dataset.sparkSession.read.parquet(self.getOrDefault(self.lexiconPath)))
 
 
 class LexiconTokens(Transformer, DefaultParamsReadable, DefaultParamsWritable):

@@ -46,17 +46,7 @@ def summary_order() -> list[Column]:
             F.col("summary"), F.col("timestamp")]
 
 
-def merge_into(spark, target_path: str | None, updates: DataFrame, keys: Sequence[str],
-               order: Sequence[Column], out_path: str) -> DataFrame:
-    """Upsert ``updates`` into the keyed table at ``target_path``.
-
-    The current table (if any) and the updates are reduced together by key,
-    and the merged table is written as a new version at ``out_path``; the
-    old version is never modified, so a failed run leaves it intact.
-    """
-    merged = updates
-    if target_path:
-        current = spark.read.schema(updates.schema).parquet(target_path)
-        merged = current.unionByName(updates)
-    latest_by_key(merged, keys, order).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+def transcript_order() -> list[Column]:
+    """Preference among recognition runs of one document, greatest first: the latest
+    one; ties go to the greatest text, model size and source path."""
+    return [F.col("submitted_at"), F.col("text"), F.col("model_size"), F.col("source_path")]

@@ -15,6 +15,7 @@ from parlance.operators import dashboard as panels
 from parlance.operators import upsert
 from parlance.session import work_dir
 from parlance.sources.tables import read_table
+from parlance.sources.versioned import VersionedTable
 
 # DuckDB predicate: the ISO millisecond string lies in the dashboard range.
 IN_RANGE_SQL = r"""(regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z')
@@ -325,10 +326,15 @@ SELECT doc_id, timestamp, summary FROM r WHERE rk = 1"""
 
 
 def summary_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert stored summaries into a table keyed by doc_id."""
+    """Upsert stored summaries into a table keyed by doc_id.
+
+    Failed calls are merged first and the summaries of later calls after them.
+    """
     rows = _summaries(spark, data_dir).where(F.col("doc_id").isNotNull())
-    return upsert.merge_into(spark, None, rows, ["doc_id"], upsert.summary_order(),
-                             work_dir(spark, "summary_upsert"))
+    table = VersionedTable(spark, work_dir(spark, "summary_upsert"), rows.schema, ["doc_id"])
+    for part in (rows.where(F.col("summary").isNull()), rows.where(F.col("summary").isNotNull())):
+        table.upsert(part, upsert.summary_order())
+    return table.read().select("doc_id", "timestamp", "summary")
 
 
 RESULT_INDEX_SCAN_SQL = r"""

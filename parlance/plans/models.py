@@ -77,18 +77,18 @@ def sentiment_learned_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_label(model, chunks).select("doc_id", "id", F.array("predicted").alias("result"))
 
 
-def lexicon_pipeline(lexicon: DataFrame) -> Pipeline:
-    return Pipeline(stages=[ChunkTranscripts(), LexiconSentiment.from_table(lexicon)])
+def lexicon_pipeline(lexicon: DataFrame, lexicon_path: str) -> Pipeline:
+    return Pipeline(stages=[ChunkTranscripts(), LexiconSentiment.from_table(lexicon, lexicon_path)])
 
 
 def sentiment_model_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the chunk-and-lexicon pipeline, save it, load it in a new session
     and apply the loaded copy to all current transcripts."""
     lexicon = read_table(spark, data_dir, "sentiment_lexicon")
-    fitted = lexicon_pipeline(lexicon).fit(current_transcripts(spark, data_dir))
-    path = work_dir(spark, "lexicon_pipeline")
-    fitted.write().overwrite().save(path)
+    folder = work_dir(spark, "lexicon_pipeline")
+    fitted = lexicon_pipeline(lexicon, f"{folder}/lexicon").fit(current_transcripts(spark, data_dir))
+    fitted.write().save(f"{folder}/model")
     other = spark.newSession()
-    loaded = PipelineModel.load(path)
+    loaded = PipelineModel.read().session(other).load(f"{folder}/model")
     return loaded.transform(current_transcripts(other, data_dir)).select(
         "doc_id", "id", "text", "score", "result")

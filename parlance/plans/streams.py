@@ -9,12 +9,14 @@ checkpoint picks up only files that landed since.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parlance.operators import entities
 from parlance.plans.transcripts import _WORDS_SQL
 from parlance.session import work_dir
 from parlance.sources.tables import read_table
 from parlance.sources.topics import read_stream
+from parlance.sources.versioned import VersionedTable
 from parlance.streaming import jobs
 
 
@@ -73,16 +75,28 @@ def transcript_stream_messages_job(spark: SparkSession, data_dir: str) -> DataFr
 def top_tags_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 tags kept current while mentions stream into the entity index."""
     sink, ckpt = _paths(spark, "top_tags_stream")
-    jobs._run(jobs.top_tags_live(read_stream(spark, data_dir, "entity_index"), sink, ckpt))
-    return spark.read.parquet(sink)
+    table = VersionedTable(spark, sink, "rank int, tag string, n long", ["rank"], buckets=1)
+    jobs._run(jobs.top_tags_live(read_stream(spark, data_dir, "entity_index"), table, ckpt))
+    return table.read()
 
 
 def sentiment_distribution_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment distribution kept current while results stream into the index."""
     sink, ckpt = _paths(spark, "sentiment_distribution_stream")
-    jobs._run(jobs.sentiment_distribution_live(read_stream(spark, data_dir, "sentiment_index"),
-                                               sink, ckpt))
-    return spark.read.parquet(sink)
+    table = VersionedTable(spark, sink, "label string, n long, pct double", ["label"], buckets=1)
+    jobs._run(jobs.sentiment_distribution_live(read_stream(spark, data_dir, "sentiment_index"), table, ckpt))
+    return table.read()
+
+
+def live_transcript_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label and mentions of every chunk of each document's current transcript, kept
+    current while transcripts arrive and are recognised again."""
+    sink, ckpt = _paths(spark, "live_transcript_results")
+    table = VersionedTable(spark, sink, jobs.RESULTS, ["doc_id"])
+    gaz = entities.Gazetteer.from_table(read_table(spark, data_dir, "gazetteer"))
+    runs = read_stream(spark, data_dir, "transcripts", max_files_per_trigger=8)
+    jobs._run(jobs.transcript_results_live(runs, read_table(spark, data_dir, "sentiment_lexicon"), gaz, table, ckpt))
+    return table.read().select("doc_id", F.inline("chunks"))
 
 
 def router_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

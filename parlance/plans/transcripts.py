@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from parlance.functions.text import WORD_PATTERN
 from parlance.operators import annotate, dashboard, entities, sentiment, summarize, transcripts
+from parlance.operators.upsert import transcript_order
+from parlance.session import work_dir
 from parlance.sources.tables import read_table
+from parlance.sources.versioned import VersionedTable
 
 
 def current_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +40,22 @@ SELECT doc_id, submitted_at, model_size, source_path, text FROM (
   FROM transcripts) WHERE rk = 1"""
 
 
+RECENT = "30 days"  # what a load after the first one brings
+
+
 def latest_transcripts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert transcript runs into one current row per document."""
-    from parlance.operators.upsert import merge_into
-    from parlance.session import work_dir
-    order = [F.col("submitted_at"), F.col("text"), F.col("model_size"), F.col("source_path")]
-    return merge_into(spark, None, read_table(spark, data_dir, "transcripts"), ["doc_id"], order,
-                      work_dir(spark, "latest_transcripts")).select(
-        "doc_id", "submitted_at", "model_size", "source_path", "text")
+    """Upsert transcript runs into a table with one current row per document.
+
+    The backlog is merged first and the runs of the last 30 days after it, as a
+    regular load would bring them; only their documents' buckets are rewritten.
+    """
+    runs = read_table(spark, data_dir, "transcripts")
+    table = VersionedTable(spark, work_dir(spark, "latest_transcripts"), runs.schema, ["doc_id"])
+    since = runs.agg(F.max("submitted_at") - F.expr(f"INTERVAL {RECENT}")).first()[0]
+    recent = F.col("submitted_at") >= F.lit(since)
+    for part in (runs.where(~recent), runs.where(recent)):
+        table.upsert(part, transcript_order())
+    return table.read().select("doc_id", "submitted_at", "model_size", "source_path", "text")
 
 
 _WORDS_SQL = f"regexp_extract_all(text, '{WORD_PATTERN}')"

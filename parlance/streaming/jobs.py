@@ -6,7 +6,7 @@ its own ``batch_id=N`` folder with overwrite, after dropping records whose
 same folder, so each record lands exactly once without keeping every key in
 streaming state. The transcript message job is stateless and uses the file
 sink's own commit log. Live panels keep one count per distinct key in
-state and rewrite the whole answer each trigger.
+state and publish the whole answer as a new version each trigger.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from parlance.functions.timefmt import in_time_range
-from parlance.operators import dashboard, entities, messages, sentiment, summarize, transcripts
+from parlance.operators import dashboard, entities, messages, sentiment, summarize, transcripts, upsert
+from parlance.sources.versioned import VersionedTable
 
 RECORD_KEYS = ("partition", "offset")
 
@@ -133,6 +134,41 @@ def transcript_message_stream(transcript_runs: DataFrame, sink: str, checkpoint:
     return writer.start(sink)
 
 
+RESULTS = ("doc_id long, submitted_at timestamp, model_size string, source_path string, text string, "
+           "chunks array<struct<id:int,text:string,result:array<string>,entities:array<string>>>")
+
+
+def chunk_results(runs: DataFrame, lexicon: DataFrame, gazetteer: entities.Gazetteer) -> DataFrame:
+    """One row per transcript run with the label and the mentions of each of its chunks.
+
+    ``runs`` holds one run per document. A text without words has no chunks, but keeps
+    its row, so that an older run can't take its place later.
+    """
+    chunks = transcripts.chunk_transcripts(runs).select("doc_id", "id", "text")
+    labelled = entities.with_mentions(sentiment.classify_lexicon(chunks, lexicon), gazetteer, with_offsets=False)
+    chunk = F.struct("id", "text", "result", F.transform("mentions", lambda m: m["entities"]).alias("entities"))
+    found = labelled.groupBy("doc_id").agg(F.array_sort(F.collect_list(chunk)).alias("chunks"))
+    return runs.join(found, "doc_id", "left").withColumn("chunks", F.coalesce("chunks", F.array()))
+
+
+def transcript_results_live(transcript_runs: DataFrame, lexicon: DataFrame, gazetteer: entities.Gazetteer,
+                            table: VersionedTable, checkpoint: str, available_now: bool = True):
+    """Keep the results of every document's current transcript in ``table``.
+
+    A batch is reduced to its newest run per document, labelled, and merged: a newer
+    run takes the place of all results of the older one, an older or repeated run
+    changes nothing. A batch that runs again after a restart is merged once.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        newest = upsert.latest_by_key(batch, ["doc_id"], upsert.transcript_order())
+        table.upsert(chunk_results(newest, lexicon, gazetteer), upsert.transcript_order(), batch_id)
+
+    writer = transcript_runs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def router_stream(requests: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
     """The router as a stream: parse each posted body, drop those without a
     message, fan chunk messages out to the sentiment and entities topics and
@@ -151,16 +187,16 @@ def router_stream(requests: DataFrame, sink: str, checkpoint: str, available_now
     return writer.start(sink)
 
 
-def _rewrite(answer: Callable[[DataFrame], DataFrame], sink: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        answer(batch).write.mode("overwrite").parquet(sink)
-    return run
+def _publish(answer: Callable[[DataFrame], DataFrame], table: VersionedTable):
+    """A ``foreachBatch`` function that publishes ``answer(state)`` as the table's next
+    version: readers always find one whole answer, and a failed write leaves the last one."""
+    return lambda batch, batch_id: table.replace(answer(batch), batch_id)
 
 
-def top_tags_live(mentions: DataFrame, sink: str, checkpoint: str, k: int = 10,
+def top_tags_live(mentions: DataFrame, table: VersionedTable, checkpoint: str, k: int = 10,
                   available_now: bool = True):
     """Keep the top tags panel current: counts per tag in state (complete
-    mode), the top ``k`` rewritten to ``sink`` every trigger."""
+    mode), the top ``k`` published to ``table`` every trigger."""
     counts = (mentions.where(in_time_range(F.col("timestamp")) & F.col("entities").isNotNull())
               .groupBy(F.col("entities").alias("tag")).agg(F.count("*").alias("n")))
 
@@ -168,20 +204,20 @@ def top_tags_live(mentions: DataFrame, sink: str, checkpoint: str, k: int = 10,
         return dashboard._rank_terms(batch, (), "tag", k).select("rank", "tag", "n")
 
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(_rewrite(answer, sink)))
+              .foreachBatch(_publish(answer, table)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def sentiment_distribution_live(results: DataFrame, sink: str, checkpoint: str,
+def sentiment_distribution_live(results: DataFrame, table: VersionedTable, checkpoint: str,
                                 available_now: bool = True):
     """Keep the sentiment distribution panel current from streaming results."""
     counts = (results.where(in_time_range(F.col("timestamp")))
               .agg(*[F.count_if(F.array_contains("result", F.lit(l))).alias(l)
                      for l in dashboard.LABELS]))
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(_rewrite(lambda b: dashboard._label_shares(b, ()), sink)))
+              .foreachBatch(_publish(lambda b: dashboard._label_shares(b, ()), table)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

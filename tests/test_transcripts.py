@@ -5,10 +5,12 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from parlance.operators import annotate, entities, sentiment, transcripts
 from parlance.plans import transcripts as P
-from tests.oracle import assert_same, duckdb_rows
+from parlance.sources.tables import read_table
+from tests.oracle import assert_same, duckdb_rows, sorted_rows
 
 CASES = [
     ("latest_transcripts", P.latest_transcripts_job, P.LATEST_TRANSCRIPTS_SQL),
@@ -229,3 +231,14 @@ def test_mention_reports_brute_force(spark, scale):
     want = [(i + 1, key, gaz[key], n, len(docs)) for i, (key, (n, docs)) in enumerate(ranked)]
     got_top = [tuple(r) for r in P.transcript_top_tags_job(spark, data_dir).orderBy("rank").collect()]
     assert got_top == want
+
+
+def test_fifty_thousand_more_terms_change_nothing(spark, sf_small):
+    chunks = P.current_chunks(spark, sf_small)
+    lexicon, gazetteer = read_table(spark, sf_small, "sentiment_lexicon"), read_table(spark, sf_small, "gazetteer")
+    # Made-up terms that no transcript holds.
+    many = spark.range(50_000).select(F.concat(F.lit("zq"), "id").alias("term"), F.lit(1).alias("weight"))
+    names = many.select(F.concat(F.lit("Zq of "), "term").alias("phrase"), F.lit("ORG").alias("entity_type"))
+    label = lambda table: sorted_rows(sentiment.classify_lexicon(chunks, table).collect())
+    spans = lambda table: sorted_rows(entities.entity_spans(chunks, entities.Gazetteer.from_table(table)).collect())
+    assert label(lexicon) == label(lexicon.unionByName(many)) and spans(gazetteer) == spans(gazetteer.unionByName(names))
