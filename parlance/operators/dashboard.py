@@ -153,7 +153,10 @@ def timeline_from_histogram(hist: DataFrame, by: Sequence[str] = (),
 def sentiment_panels(sentiment: DataFrame, by: Sequence[str] = (), start: str = DASHBOARD_START,
                      end: Column | None = None) -> dict[str, DataFrame]:
     """Distribution and timeline of one scope from one per-(group, id) histogram."""
-    hist = sentiment_histogram(in_range(sentiment, start, end), by)
+    return sentiment_panels_from_histogram(sentiment_histogram(in_range(sentiment, start, end), by), by)
+
+
+def sentiment_panels_from_histogram(hist: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
     counts = hist.groupBy(*by).agg(*[F.coalesce(F.sum(f"rows_{l}"), F.lit(0)).alias(l)
                                      for l in LABELS])
     return {"sentiment_distribution": _label_shares(counts, by),
@@ -237,7 +240,10 @@ def entity_panels(entities: DataFrame, by: Sequence[str] = (), start: str = DASH
                   end: Column | None = None) -> dict[str, DataFrame]:
     """The five entity panels of one scope, all derived from one histogram of
     in-range mentions, so a query that combines them scans the index once."""
-    hist = tag_histogram(_tag_rows(entities, start, end), by)
+    return entity_panels_from_histogram(tag_histogram(_tag_rows(entities, start, end), by), by)
+
+
+def entity_panels_from_histogram(hist: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
     counts = hist.groupBy(*by, "tag").agg(F.sum("cnt").alias("n"), F.min("id").alias("first_id"))
     with_id = F.when(F.col("id").isNotNull(), F.col("cnt")).otherwise(0)
     totals = hist.groupBy(*by).agg(F.coalesce(F.sum(with_id), F.lit(0)).alias("n_mentions"),
@@ -352,6 +358,10 @@ def summary_extract(summaries: DataFrame, by: Sequence[str] = (),
     counts = (summaries.select(*by, keyword(F.col("summary"), max_chars).alias("kw"))
               .where(F.col("kw").isNotNull())
               .groupBy(*by, "kw").agg(F.count("*").alias("n")))
+    return summary_extract_from_counts(counts, by)
+
+
+def summary_extract_from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     best = counts.groupBy(*by).agg(
         F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("kw"))).alias("top"),
         F.sum("n").alias("total"))

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from parlance.functions.timefmt import format_event_time, utc_day
 from parlance.operators import dashboard as panels
-from parlance.operators import entities, sentiment, summarize, transcripts
+from parlance.operators import entities, rollup, sentiment, summarize, transcripts
 from parlance.plans.transcripts import current_transcripts
 from parlance.session import work_dir
 from parlance.sources.tables import read_table
+from parlance.sources.versioned import VersionedTable
 
 
 def _rows(df: DataFrame, panel: str, by: Sequence[str]) -> DataFrame:
@@ -100,3 +101,15 @@ def corpus_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
         stored[name] = spark.read.parquet(f"{run}/{name}")
     return dashboard_answers(stored["sentiment_index"], stored["entity_index"],
                              stored["summary_index"])
+
+
+def monthly_dashboards_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All eight panels for the whole time range and for every month in it.
+
+    Each index is read once, into a stored rollup by UTC day and document, and every
+    panel is answered from that. Later rows are added to the rollup in the same way.
+    """
+    indexes = [read_table(spark, data_dir, name) for name in ("sentiment_index", "entity_index", "summary_index")]
+    table = VersionedTable(spark, work_dir(spark, "monthly_dashboards"), rollup.SCHEMA, rollup.KEYS)
+    table.append(rollup.roll_up(*indexes), add_up=rollup.add_up)
+    return rollup.answer(table.read(), months=True)

@@ -99,6 +99,15 @@ def live_transcript_results_job(spark: SparkSession, data_dir: str) -> DataFrame
     return table.read().select("doc_id", F.inline("chunks"))
 
 
+def live_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All eight panels kept current while results stream into the three indexes."""
+    live = jobs.LiveDashboard(spark, work_dir(spark, "live_dashboard"))
+    jobs._run(live.start(*[read_stream(spark, data_dir, name, max_files_per_trigger=16)
+                           for name in ("sentiment_index", "entity_index", "summary_index")]))
+    live.refresh()
+    return live.answers.read()
+
+
 def router_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request log streamed through the router into per-topic record folders."""
     sink, ckpt = _paths(spark, "router_stream")

@@ -43,7 +43,7 @@ class VersionedTable:
     def _folders(self) -> dict[int, str]:
         """The current folder of every bucket; one row for each."""
         newest = self._log().where("bucket IS NOT NULL").groupBy("bucket").agg(F.max_by("folder", "version").alias("folder"))
-        return {r["bucket"]: r["folder"] for r in newest.collect()}
+        return {r["bucket"]: r["folder"] for r in newest.collect() if r["folder"]}
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -85,12 +85,30 @@ class VersionedTable:
         """Keep one row for each key, the greatest by ``order`` among stored and new ones."""
         self.merge(latest_by_key(updates, self.keys, order), lambda rows: latest_by_key(rows, self.keys, order), version)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def _publish(self, rows: DataFrame, version: int, instead_of: Sequence[int]) -> None:
+        """One new part, in a bucket of its own, that takes the place of some others."""
+        name = f"data/{version}-{uuid.uuid4().hex}"
+        rows.select(*self.schema.names).write.parquet(f"{self.path}/{name}")
+        log = [(version, b, None) for b in instead_of if b != version] + [(version, version, name)]
+        self.spark.createDataFrame(log, LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+
+    def replace(self, rows: DataFrame) -> None:
         """Publish ``rows`` as the whole table, for answers that are computed anew each time."""
+        self._publish(rows, self.version() + 1, [*self._folders()])
+
+    def append(self, rows: DataFrame, version: int | None = None, add_up: Callable[[DataFrame], DataFrame] | None = None,
+               parts: int = 32) -> None:
+        """Add ``rows`` as a part of their own, for rows that are added up when they are read.
+
+        Parts are put together by ``add_up`` once there are ``parts`` of them, so reading
+        stays cheap however many batches came before. A ``version`` that is published
+        already changes nothing.
+        """
         last = self.version()
-        version = last + 1 if version is None else version
-        if version <= last:
+        if version is not None and version <= last:
             return
-        name = f"data/{version}-{uuid.uuid4().hex}"
-        rows.select(*self.schema.names).write.parquet(f"{self.path}/{name}")
-        self.spark.createDataFrame([(version, 0, name)], LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+        folders = self._folders()
+        if add_up and len(folders) >= parts:
+            self._publish(add_up(self._read([*folders.values()]).unionByName(rows)), last + 1 if version is None else version, [*folders])
+        else:
+            self._publish(rows, last + 1 if version is None else version, [])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from parlance.functions.timefmt import in_time_range
-from parlance.operators import dashboard, entities, messages, sentiment, summarize, transcripts, upsert
+from parlance.operators import dashboard, entities, messages, rollup, sentiment, summarize, transcripts, upsert
 from parlance.sources.versioned import VersionedTable
 
 RECORD_KEYS = ("partition", "offset")
@@ -190,7 +190,7 @@ def router_stream(requests: DataFrame, sink: str, checkpoint: str, available_now
 def _publish(answer: Callable[[DataFrame], DataFrame], table: VersionedTable):
     """A ``foreachBatch`` function that publishes ``answer(state)`` as the table's next
     version: readers always find one whole answer, and a failed write leaves the last one."""
-    return lambda batch, batch_id: table.replace(answer(batch), batch_id)
+    return lambda batch, batch_id: table.replace(answer(batch))
 
 
 def top_tags_live(mentions: DataFrame, table: VersionedTable, checkpoint: str, k: int = 10,
@@ -221,3 +221,46 @@ def sentiment_distribution_live(results: DataFrame, table: VersionedTable, check
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+class LiveDashboard:
+    """All eight panels, kept current while rows stream into the three result indexes.
+
+    ``rollup`` gets the counts of each batch as one part, ``answers`` the panels' rows as
+    whole versions, which is all that readers need.
+    """
+
+    ANSWER = "panel string, item string, bucket int, n long, position double"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.rollup = VersionedTable(spark, f"{folder}/rollup", rollup.SCHEMA, rollup.KEYS)
+        self.answers = VersionedTable(spark, f"{folder}/answers", self.ANSWER, ["panel"], buckets=1)
+        self.checkpoint = f"{folder}/checkpoint"
+
+    def refresh(self) -> None:
+        """Publish the panels as they are now."""
+        self.answers.replace(rollup.answer(self.rollup.read()).drop("period"))
+
+    def start(self, sentiment_index: DataFrame, entity_index: DataFrame, summary_index: DataFrame, available_now: bool = True):
+        """One query over the three streams, so that a batch counts in all panels or in none."""
+        empty = {"timestamp": "string", "id": "int", "result": "array<string>", "entities": "string", "summary": "string"}
+        rows = [df.select(F.lit(kind).alias("kind"), *[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c)
+                                                       for c, t in empty.items()])
+                for kind, df in (("sentiment", sentiment_index), ("entity", entity_index), ("summary", summary_index))]
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            of = lambda kind: batch.where(F.col("kind") == kind)
+            counts = rollup.roll_up(of("sentiment"), of("entity"), of("summary"), by_document=False)
+            self.rollup.append(counts, batch_id, rollup.add_up)
+            self.refresh()
+
+        writer = (rows[0].unionByName(rows[1]).unionByName(rows[2]).writeStream
+                  .option("checkpointLocation", self.checkpoint).foreachBatch(run))
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        return writer.start()
+
+    def start_clock(self, every: str = "1 minute"):
+        """Refresh the panels also while nothing arrives, for rows whose time comes later."""
+        ticks = self.rollup.spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+        return ticks.writeStream.trigger(processingTime=every).foreachBatch(lambda batch, batch_id: self.refresh()).start()
