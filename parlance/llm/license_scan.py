@@ -104,7 +104,10 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICE
                    for w in sorted(ws, key=len, reverse=True)[:1 if len(ws) <= 5 else 2]})
     maybe = F.lower(docs[text_col]).rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(rare)})(?![\p{{L}}\p{{N}}])")
     found = docs.where(maybe).select(docs[id_col].alias("id"), _words(docs[text_col]).alias("ws"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("ws"), F.lit(1)), F.lit(STEP))
+    # Only windows with such a word can hold a notice; each word lies in two windows.
+    marked = F.filter(F.transform("ws", lambda w, i: F.when(w.isin(rare), F.floor(i / STEP))), lambda block: block.isNotNull())
+    blocks = F.array_distinct(F.concat(marked, F.transform(marked, lambda block: F.greatest(block - 1, F.lit(0).cast("long")))))
+    starts = F.transform(blocks, lambda block: (block * STEP + 1).cast("int"))
     windows = (found.select("id", F.explode(F.transform(starts, lambda i: F.struct(
         i.alias("at"), F.slice("ws", i, WINDOW).alias("ws")))).alias("w"))
         .select("id", "w.at", let(F.col("w.ws"), _shingles).alias("held")))
