@@ -71,6 +71,21 @@ def _with_sets(texts: DataFrame) -> DataFrame:
                        ).select("key", "shingles")
 
 
+def _maybe_among(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str, bits: int = 26) -> DataFrame:
+    """``rows`` without most of those whose key is not among the wanted ones.
+
+    A bitmap of fixed size marks the hashes of the wanted keys; it goes to every task, so
+    rows are left out before they are shuffled. Some others share a mark and stay.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << bits))
+    marks = wanted.select(place(wanted_key).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("marks"))
+    at = F.bitmap_bit_position(place(key))
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    met = rows.join(F.broadcast(marks), F.bitmap_bucket_number(place(key)) == F.col("part"))
+    return met.where(F.call_function("shiftright", byte, (at % 8).cast("int")) % 2 == 1).select(*rows.columns)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -88,9 +103,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     leaders = banded.groupBy("band").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader <> last")
     met = banded.join(leaders, "band").select("leader", "key").distinct().checkpoint()
     wanted = (rows.join(met.select("key").distinct(), "key", "left_semi")
-              .groupBy("key").agg(F.min("text_key").alias("wanted_text")))
+              .groupBy("key").agg(F.min("text_key").alias("wanted_text")).checkpoint())
     # One text for each wanted set; only those are turned into shingles again.
-    found = (texts.select("text", "text_key").join(wanted, F.col("text_key") == F.col("wanted_text"))
+    found = (_maybe_among(texts.select("text", "text_key"), "text_key", wanted, "wanted_text").join(wanted, F.col("text_key") == F.col("wanted_text"))
              .dropDuplicates(["key"]).select("key", "text"))
     sets = _with_sets(found).checkpoint()
 
