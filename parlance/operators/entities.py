@@ -12,12 +12,13 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parlance.functions.lookup import MAX_LOOKUP_ROWS, bounded_rows, hashed_lookup
 from parlance.functions.text import (CAPITALISED_RUN, PHRASE_PUNCTUATION, PHRASE_PUNCTUATION_CHARS,
                                      WHITESPACE_CLASS, words)
+from parlance.operators.annotate import ABBREVIATIONS
 
 MENTION = "struct<start:int,k:int,key:string,entity_type:string>"
 
@@ -221,6 +222,34 @@ def iob_tags(chunks: DataFrame, gazetteer: Gazetteer, keys=("doc_id", "id"),
             .select(*keys, F.col("pos").cast("int").alias("pos"), "_t.token", "_t.tag"))
 
 
+def spans_from_tags(tags: DataFrame, keys=("doc_id", "id")) -> DataFrame:
+    """Merge token tags into mention spans, one row per span with its text, offsets and type.
+
+    ``tags`` has one row per token: the text's ``keys``, ``pos``, ``token`` and an IOB
+    ``tag``; the text is its tokens joined by single spaces. A span opens at ``B-X``,
+    and at an ``I-X`` that can't continue one of type X, and goes on over the next
+    ``I-X``. None passes the end of a sentence. Punctuation at the edges of a span does
+    not count, and spans without anything else vanish.
+    """
+    of_text = Window.partitionBy(*keys).orderBy("pos")
+    kind = F.when(F.col("tag").rlike("^[BI]-."), F.substring("tag", 3, 1 << 20))
+    bare = F.rtrim("token", F.lit("\"')]"))
+    ends = bare.rlike(r"[.?!]$") & ~bare.isin(*[f"{a}." for a in ABBREVIATIONS])
+    placed = tags.select(*keys, "pos", "token", "tag", kind.alias("kind"), (F.sum(F.length("token") + 1).over(
+        of_text) - F.length("token") - 1).alias("at"), F.lag(F.when(~ends, kind)).over(of_text).alias("before"))
+    opens = F.col("tag").startswith("B-") | ~F.col("kind").eqNullSafe(F.col("before"))
+    runs = (placed.withColumn("run", F.count_if(opens).over(of_text)).where(F.col("kind").isNotNull())
+            .groupBy(*keys, "run").agg(F.min("at").alias("at"), F.first("kind").alias("entity_type"), F.array_join(F.transform(
+                F.array_sort(F.collect_list(F.struct("pos", "token"))), lambda t: t["token"]), " ").alias("whole")))
+    edges = F.lit(" " + PHRASE_PUNCTUATION_CHARS)
+    begin = F.col("at") + F.length("whole") - F.length(F.ltrim("whole", edges))
+    found = runs.select(*keys, begin.alias("begin"), F.btrim("whole", edges).alias("entities"), "entity_type").where(
+        F.length("entities") > 0)
+    return found.select(*keys, (F.row_number().over(Window.partitionBy(*keys).orderBy("begin")) - 1).alias("pos"),
+                        F.col("begin").cast("int").alias("begin"),
+                        (F.col("begin") + F.length("entities") - 1).cast("int").alias("end"), "entities", "entity_type")
+
+
 def merge_iob(text: Column, tokens: Column, tags: Column) -> Column:
     """Merge per-token IOB tags into spans whose text is the original substring.
 

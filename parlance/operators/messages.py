@@ -22,11 +22,13 @@ def is_json_object(text: Column) -> Column:
     """True when ``text`` is valid UTF-8 and holds exactly one JSON object and nothing else.
 
     The JSON reader stops after the first value, so text behind it only shows once the
-    whole is put into an array, which then has another length, and into an object.
+    whole is put into an array, which then has another length, and into an object. Only
+    the strict reader rejects single quotes and raw line breaks inside strings.
     """
+    strict = F.from_json(text, "_bad string", {"columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false"})
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     as_value = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
-    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & alone & as_value, F.lit(False))
+    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & alone & as_value & strict["_bad"].isNull(), F.lit(False))
 
 
 def parse_events(ingest_log: DataFrame) -> DataFrame:

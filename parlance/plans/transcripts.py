@@ -180,6 +180,11 @@ def iob_tags_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.iob_tags(current_chunks(spark, data_dir), _gazetteer(spark, data_dir))
 
 
+def iob_tag_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mention spans merged from the token tags of every chunk."""
+    return entities.spans_from_tags(iob_tags_job(spark, data_dir))
+
+
 def entity_type_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions, documents and distinct phrases per entity type."""
     spans = entity_spans_job(spark, data_dir)

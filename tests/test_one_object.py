@@ -12,7 +12,7 @@ from parlance.streaming import jobs
 
 def test_only_one_whole_object_counts(spark):
     cases = {'{"a":1}': True, ' {"a":{}} ': True, "{}": True, '{"a":1} junk': False, '{"a":1}{"b":2}': False,
-             '{"a":1},{"b":2}': False, '{"a":1},"b":{}': False, "[1]": False, "1": False, "": False, '{"a":': False}
+             '{"a":1},{"b":2}': False, '{"a":"b\nc"}': False, "{'a':1}": False, '{"a":"\\n"}': True, '{"a":1,"a":2}': True, '{"a":1},"b":{}': False, "[1]": False, "1": False, "": False, '{"a":': False}
     df = spark.createDataFrame(list(cases.items()), "t string, want boolean")
     assert df.where(messages.is_json_object(F.col("t")) != F.col("want")).collect() == []
     broken = spark.createDataFrame([(b'{"a":"\xff"}',), (None,)], "v binary")

@@ -242,3 +242,22 @@ def test_fifty_thousand_more_terms_change_nothing(spark, sf_small):
     label = lambda table: sorted_rows(sentiment.classify_lexicon(chunks, table).collect())
     spans = lambda table: sorted_rows(entities.entity_spans(chunks, entities.Gazetteer.from_table(table)).collect())
     assert label(lexicon) == label(lexicon.unionByName(many)) and spans(gazetteer) == spans(gazetteer.unionByName(names))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_spans_merged_from_tags_equal_the_mentions(spark, scale):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got, want = P.iob_tag_spans_job(spark, data_dir), P.entity_spans_job(spark, data_dir)
+    assert got.columns == want.columns and sorted_rows(got.collect()) == sorted_rows(want.collect())
+
+
+def test_spans_end_with_their_sentence(spark):
+    # Made-up tags: after a sentence end, an orphan, another type, an abbreviation, and punctuation alone.
+    tagged = [("(New", "B-GPE"), ("York.)", "I-GPE"), ("York", "I-GPE"), ("x", "O"), ("Lee", "I-PERSON"), ("Acme", "I-ORG"),
+              ("Dr.", "B-PERSON"), ("No", "I-PERSON"), ("...", "B-ORG"), ("A", "B-ORG"), ("B", "B-ORG")]
+    tags = spark.createDataFrame([(1, 0, i, *t) for i, t in enumerate(tagged)], "doc_id long, id int, pos int, token string, tag string")
+    text = " ".join(t for t, _ in tagged)
+    got = sorted(map(tuple, entities.spans_from_tags(tags).collect()))
+    assert [(r[5], r[6]) for r in got] == [("New York", "GPE"), ("York", "GPE"), ("Lee", "PERSON"), ("Acme", "ORG"), ("Dr. No", "PERSON"),
+                                           ("A", "ORG"), ("B", "ORG")]
+    assert [r[2] for r in got] == [*range(7)] and all(text[r[3]:r[4] + 1] == r[5] for r in got)
