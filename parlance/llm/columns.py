@@ -31,14 +31,17 @@ def without(text: Column, characters: str) -> Column:
     return text
 
 
-def spans(text: Column, pattern: str | Column) -> Column:
+SPANS = "array<struct<start:bigint,end:bigint,found:string>>"
+
+
+def spans(text: Column, pattern: str | Column, part: int = 256) -> Column:
     """All matches of ``pattern``: array of (start, end, found), in code points, end exclusive.
 
-    The pieces between matches and the matches themselves add up to the positions.
+    The pieces between matches and the matches themselves add up to the positions. Each
+    addition copies the list so far, so matches are placed in parts, and then the parts.
     """
-    shape = "struct<at:bigint,found:array<struct<start:bigint,end:bigint,found:string>>>"
-    start = F.struct(F.lit(0).cast("long").alias("at"),
-                     F.array().cast("array<struct<start:bigint,end:bigint,found:string>>").alias("found"))
+    shape = f"struct<at:bigint,found:{SPANS}>"
+    nothing = lambda at: F.struct(at.cast("long").alias("at"), F.array().cast(SPANS).alias("found")).cast(shape)
 
     def add(done: Column, pair: Column) -> Column:
         begin = done["at"] + F.length(pair["gap"])
@@ -47,6 +50,12 @@ def spans(text: Column, pattern: str | Column) -> Column:
             end.alias("at"), F.concat(done["found"], F.array(F.struct(
                 begin.alias("start"), end.alias("end"), pair["found"].alias("found")))).alias("found"))).cast(shape)
 
+    def add_part(done: Column, pairs: Column) -> Column:
+        return let(F.aggregate(pairs, nothing(done["at"]), add), lambda more: F.struct(
+            more["at"].alias("at"), F.concat(done["found"], more["found"]).alias("found")).cast(shape))
+
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), 0).alias("found"))
-    return F.aggregate(pairs, start.cast(shape), add, lambda done: done["found"])
+    parts = let(pairs, lambda all_pairs: F.transform(F.sequence(F.lit(1), F.greatest(F.size(all_pairs), F.lit(1)), F.lit(part)),
+                                                     lambda i: F.slice(all_pairs, i, part)))
+    return F.aggregate(parts, nothing(F.lit(0)), add_part, lambda done: done["found"])

@@ -52,7 +52,7 @@ class _Asked(dict):
 def count_terms(docs: DataFrame, asked: Sequence[bytes], id_col: str, text_col: str) -> DataFrame:
     """``id``, ``n`` (terms), and ``terms`` and ``counts`` of the asked terms in each document."""
     source = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].cast("binary").alias("text"))
-    fields = T._parse_datatype_string("n long, terms array<int>, counts array<int>").fields
+    fields = T.StructType.fromDDL("n long, terms array<int>, counts array<int>").fields
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = _Asked({term: i for i, term in enumerate(asked)})

@@ -13,6 +13,7 @@ There is no shuffle, and memory is bounded by the open sequences and one documen
 from __future__ import annotations
 
 import json
+import re
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 
@@ -26,6 +27,8 @@ from pyspark.sql import types as T
 WORD_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
               r"|\s+(?!\S)|\s+")
 
+LONG_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
 Piece = tuple[int, int, np.ndarray]  # document number, first token, tokens
 
 
@@ -49,7 +52,20 @@ def load_byte_bpe(path: str) -> Callable[[str], np.ndarray]:
              if token not in special}
     encoding = tiktoken.Encoding("byte_bpe", pat_str=WORD_SPLIT, mergeable_ranks=ranks,
                                  special_tokens=special)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+    whole = tiktoken.Encoding("word", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> np.ndarray:
+        parts, at = [], 0
+        # The splitter looks ahead from every place of a white-space run, which fails on very
+        # long ones. Such a run is a word by itself, but for its last character if text follows.
+        for run in LONG_RUN.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            parts += [encoding.encode_to_numpy(text[at:run.start()], allowed_special="all"), whole.encode_to_numpy(text[run.start():end])]
+            at = end
+        last = encoding.encode_to_numpy(text[at:], allowed_special="all")
+        return np.concatenate([*parts, last]) if parts else last
+
+    return encode
 
 
 class Packer:

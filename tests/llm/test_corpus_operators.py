@@ -273,3 +273,59 @@ def test_pipeline_runs_over_stored_tables(spark, tables):
     packed = corpus_pipeline.run(spark, folder)
     n = spark.read.parquet(f"{folder}/documents.parquet").count()
     assert n / 2 < packed.select("doc_id").distinct().count() < n
+
+
+def test_very_long_white_space_is_packed(spark):
+    from tokenizers import Tokenizer
+    path = tokenizer_file("byte_bpe_50k.json")
+    own, encode = Tokenizer.from_file(path), load_byte_bpe(path)
+    for text in (" " * 2_000_000, "a" + "\n" * 2_000_000 + "b", " " * 5000 + "x " + "\t" * 1500, "a" + " " * 1001 + "1" + " " * 3000 + "\n!"):
+        assert encode(text).tolist() == own.encode(text, add_special_tokens=False).ids
+
+
+def test_bitmap_keeps_all_wanted_rows(spark):
+    from parlance.llm.near_duplicates import _maybe_among
+    rows = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("key"), "id")
+    kept = _maybe_among(rows, "key", rows.where("id % 50 = 0").select(F.col("key").alias("wanted")), "wanted")
+    assert kept.where("id % 50 = 0").count() == 400 and kept.count() < 450
+
+
+def test_pipeline_stages_with_odd_ids_and_columns(spark):
+    import corpus_pipeline as cp
+    rng = random.Random(21)
+    # Made-up documents: ids that are missing or repeated, with equal and with other texts.
+    texts = [prose(rng, 80) for _ in range(6)]
+    rows = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[2]), (7, texts[0] + " more"),
+            (8, None), (9, "")]
+    docs = spark.createDataFrame([(i, t, i, "own") for i, t in rows], "doc_id long, text string, score long, quality string")
+    kept = cp.keep_one_of_each_group(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted(
+        [(1, texts[0]), (1, texts[1]), (0, texts[2]), (0, texts[3]), (8, ""), (9, "")])
+    judged = cp.keep_by_rules(spark, docs, "")
+    assert judged.columns == docs.columns and {(r.score, r.quality) for r in judged.collect()} <= {(i, "own") for i, _ in rows}
+    for stage in (cp.keep_one_of_each_group, cp.keep_by_rules, cp.redact_secrets, cp.pack):
+        own = docs.limit(0).withColumn("n_chars", F.lit(0).cast("long"))
+        assert stage(spark, own, "").count() == 0
+
+
+def test_copied_notices_keep_their_words(spark):
+    with_checkpoints(spark)
+    rng = random.Random(22)
+    # A made-up notice in copies that differ in a number or a word, among other texts.
+    notice = f"The office in Karolinengasse answers letters {prose(rng, 90)}, write to desk@mail.example.com number {{}}"
+    texts = [notice.format(i) for i in range(4)] + [notice.format(9).replace("letters", w) for w in ("calls", "mail")]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts + [prose(rng, 50) for _ in range(300)])],
+                                 "doc_id long, text string, text_key string, forms string")
+    found = disclosure.find_personal(docs)
+    assert {(r.text_key, r.forms) for r in found.collect()} == {("x", "y")}
+    clean = found.where("doc_id < 6").select("text", disclosure.mask_personal(F.col("text"), F.col("personal")).alias("clean")).collect()
+    assert all(r.clean == r.text.replace("desk@mail.example.com", "[email]") for r in clean)
+
+
+def test_many_addresses_in_one_text(spark):
+    import time
+    text = " ".join(f"a{i}@b.example" for i in range(100_000))  # made up
+    df = spark.createDataFrame([(text,)], "text string").select(disclosure.personal_spans(F.col("text")).alias("found"))
+    start = time.time()
+    found = df.first().found
+    assert len(found) == 100_000 and all(text[s.start:s.end] == s.found for s in found[::997]) and time.time() - start < 60
