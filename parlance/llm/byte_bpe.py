@@ -4,8 +4,8 @@ Encoding never merges the same word twice:
 
 1. Texts are cut into words. Each block of documents numbers its distinct words, and
    a text becomes the numbers of its words in order of position.
-2. Every distinct word of the corpus is encoded once.
-3. Its ids go back to each block that holds it and take the place of its numbers.
+2. The distinct words of all blocks meet in buckets, where each is encoded once.
+3. Its ids go back to every block that holds it and take the place of its number.
 
 A frequent word travels once per block and not once per occurrence, so it makes no
 task larger than others. Blocks are bounded by the characters of their texts.
@@ -14,7 +14,9 @@ task larger than others. Blocks are bounded by the characters of their texts.
 from __future__ import annotations
 
 import base64
+import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -53,12 +55,8 @@ class WordSplitter:
 class _Numbers(dict):
     """Numbers words in the order in which they are first asked for."""
 
-    def __init__(self):
-        self.new: list[str] = []
-
     def __missing__(self, word: str) -> int:
         self[word] = number = len(self)
-        self.new.append(word)
         return number
 
 
@@ -68,28 +66,41 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text: its block, the words new to the block, and the numbers of all its words."""
-    split, numbers, held = WordSplitter(), _Numbers(), 0
-    block = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        for start in range(0, batch.num_rows, 64):
-            part, rows = batch.slice(start, 64), []
-            for text in part.column(1).to_pylist():
-                text = text or ""
-                if held and held + len(text) > BLOCK:
-                    block, numbers, held = block + 1, _Numbers(), 0
-                held += len(text)
-                first, words = len(numbers), split(text)
-                at = np.fromiter(map(numbers.__getitem__, words), "<u4", len(words))
-                # Bytes of equal weight side by side, which compresses better.
-                packed = pa.compress(at.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
-                rows.append((block, first, numbers.new, len(words), packed))
-                numbers.new = []
-            types = (pa.int64(), pa.int64(), pa.list_(pa.string()), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), *[pa.array(c, t) for c, t in zip(zip(*rows), types)]],
-                ["id", "block", "first", "new", "n_words", "numbers"])
+_ZSTD = pa.Codec("zstd", compression_level=9)
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Compressed 32-bit numbers, most of them small: one byte each, and the rest of those from 255 on."""
+    small = np.minimum(numbers, 255).astype(np.uint8)
+    rest = (numbers[small == 255] - 255).astype("<u4").view(np.uint8).reshape(-1, 4).T  # bytes of equal weight side by side
+    head = len(small).to_bytes(8, "little") + rest.shape[1].to_bytes(8, "little")
+    return head + _ZSTD.compress(small.tobytes() + rest.tobytes(), asbytes=True)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    n, more = int.from_bytes(packed[:8], "little"), int.from_bytes(packed[8:16], "little")
+    raw = np.frombuffer(_ZSTD.decompress(packed[16:], n + 4 * more), np.uint8)
+    numbers = raw[:n].astype(np.uint32)
+    numbers[raw[:n] == 255] += np.ascontiguousarray(raw[n:].reshape(4, -1).T).view("<u4").ravel()
+    return numbers
+
+
+def _close(block: int, ids: list, texts: list[np.ndarray], numbers: _Numbers, buckets: int) -> list[tuple]:
+    """The rows of one block: one with all its texts as numbers, others with its distinct words by bucket."""
+    words = list(numbers)
+    joined = np.concatenate(texts)
+    often = np.argsort(-np.bincount(joined, minlength=len(words)), kind="stable")
+    rank = np.empty(len(words), np.int64)  # frequent words get small numbers
+    rank[often] = np.arange(len(words))
+    rows = [(ids, block, None, pack(rank[joined]), pack(np.array([*map(len, texts)])), None)]
+    raw = [words[i].encode() for i in often]
+    bucket = np.array([zlib.crc32(word) % buckets for word in raw], np.int64)
+    order = np.argsort(bucket, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if words else []:
+        held = [raw[i] for i in part]
+        rows.append((None, block, int(bucket[part[0]]), pack(np.diff(part, prepend=0)), pack(np.array([*map(len, held)])),
+                     pa.compress(b"".join(held), "zstd", asbytes=True)))
+    return rows
 
 
 def pick(values: np.ndarray, ends: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,20 +120,14 @@ def pick(values: np.ndarray, ends: np.ndarray, items: np.ndarray) -> tuple[np.nd
 
 def _put_in_place(texts: pa.Table, words: pa.Table) -> pa.Table:
     """The ids of the texts of one block from those of its words."""
-    words = words.sort_by("number")
-    ids = words.column("ids").combine_chunks()
-    ids = ids.chunk(0) if isinstance(ids, pa.ChunkedArray) and ids.num_chunks else ids
-    values, ends = np.empty(0, np.int32), np.empty(0, np.int64)
-    if len(words):
-        values, ends = ids.flatten().to_numpy(), np.cumsum(ids.value_lengths().to_numpy())
-    found = []
-    for n, packed in zip(texts.column("n_words").to_pylist(), texts.column("numbers").to_pylist()):
-        raw = np.frombuffer(pa.decompress(packed, 4 * n, "zstd"), np.uint8) if n else np.empty(0, np.uint8)
-        items = np.ascontiguousarray(raw.reshape(4, -1).T).view("<u4").ravel()
-        found.append(pick(values, ends, items)[0])
-    offsets = np.cumsum([0, *map(len, found)])
-    joined = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([values[:0], *found]), pa.int32()))
-    return pa.table({"id": texts.column("id"), "ids": joined})
+    joined = lambda name, read=unpack: np.concatenate([np.empty(0, np.uint32), *[read(b) for b in words.column(name).to_pylist()]])
+    numbers = joined("numbers", lambda steps: np.cumsum(unpack(steps), dtype=np.uint32))
+    ids, lengths = pick(joined("ids"), np.cumsum(joined("lengths"), dtype=np.int64), np.argsort(numbers))
+    block = texts.to_pylist()[0]
+    values, lengths = pick(ids, np.cumsum(lengths), unpack(block["numbers"]))
+    ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([0, *unpack(block["lengths"]).tolist()])]
+    found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int32)))
+    return pa.table({"id": texts.column("docs").combine_chunks().flatten(), "ids": found})
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -134,24 +139,63 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "byte_bpe")
     source = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
     id_type = source.schema["id"].dataType
-    fields = [T.StructField("id", id_type), *T._parse_datatype_string(
-        "block long, first long, new array<string>, n_words long, numbers binary").fields]
-    source.mapInArrow(_numbered, T.StructType(fields)).write.parquet(folder, compression="zstd")
+    names = ["docs", "block", "bucket", "numbers", "lengths", "words"]
+    # Words are dealt by bucket; several for each task of a shuffle keep buckets small at any size.
+    buckets = 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, block, held, types = WordSplitter(), TaskContext.get().partitionId() << 32, 0, None
+        ids, texts, numbers = [], [], _Numbers()
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            done = _close(block, ids, texts, numbers, buckets)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*done), types)], names)
+
+        for batch in batches:
+            types = [pa.list_(batch.schema.types[0]), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+            for i in range(batch.num_rows):
+                text = batch.column(1)[i].as_py() or ""
+                if held and held + len(text) > BLOCK:
+                    yield from rows()
+                    block, held, ids, texts, numbers = block + 1, 0, [], [], _Numbers()
+                held += len(text)
+                words = split(text)
+                ids.append(batch.column(0)[i].as_py())
+                texts.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
+        if texts:
+            yield from rows()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
         whole = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=load_ranks(ranks_path), special_tokens={})
+        bucket, known = None, {}
         for batch in batches:
-            ids = [whole.encode_ordinary(word) for word in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
-
-    held = spark.read.parquet(folder).select("block", "first", F.posexplode("new").alias("at", "word")).select(
-        "block", (F.col("first") + F.col("at")).alias("number"), "word")
-    known = held.select("word").distinct().mapInArrow(encode, "word string, ids array<int>")
-    named = held.join(known, "word").select("block", "number", "ids")
-    texts = spark.read.parquet(folder).select("id", "block", "n_words", "numbers")
-    placed = texts.groupBy("block").cogroup(named.groupBy("block")).applyInArrow(
+            for row in batch.to_pylist():
+                if row["bucket"] != bucket:  # a bucket's rows are side by side
+                    bucket, known = row["bucket"], {}
+                lengths, ids = unpack(row["lengths"]).tolist(), []
+                raw, at = pa.decompress(row["words"], sum(lengths), "zstd", asbytes=True), 0
+                for length in lengths:
+                    word = raw[at:at + length]
+                    if word not in known:
+                        known[word] = whole.encode_ordinary(word.decode())
+                    ids.append(known[word])
+                    at += length
+                yield pa.RecordBatch.from_pylist([{
+                    "block": row["block"], "numbers": row["numbers"], "lengths": pack(np.array([*map(len, ids)])),
+                    "ids": pack(np.array([*chain.from_iterable(ids)]))}], encoded)
+
+    encoded = pa.schema({"block": pa.int64(), "numbers": pa.binary(), "lengths": pa.binary(), "ids": pa.binary()})
+    schema = T.StructType([T.StructField("docs", T.ArrayType(id_type)), *T.StructType.fromDDL(
+        "block long, bucket long, numbers binary, lengths binary, words binary").fields])
+    (source.mapInArrow(number, schema).withColumn("is_text", F.col("bucket").isNull())
+     .write.partitionBy("is_text").parquet(folder, compression="zstd"))
+    read = lambda is_text: spark.read.schema(T.StructType([*schema, T.StructField("is_text", T.BooleanType())])).parquet(
+        folder).where(F.col("is_text") == is_text)
+    named = (read(False).select("bucket", "block", "numbers", "lengths", "words").repartition("bucket")
+             .sortWithinPartitions("bucket").mapInArrow(encode, "block long, numbers binary, lengths binary, ids binary"))
+    placed = read(True).select("docs", "block", "numbers", "lengths").groupBy("block").cogroup(named.groupBy("block")).applyInArrow(
         _put_in_place, T.StructType([T.StructField("id", id_type), T.StructField("ids", T.ArrayType(T.IntegerType()))]))
     return placed.withColumnRenamed("id", id_col)
 
