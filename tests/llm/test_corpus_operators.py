@@ -256,6 +256,43 @@ def test_secrets_are_found_and_redacted(spark):
     assert clean[61] == "[secret] [secret] secret=abc" and clean[60] == rows[60].text and clean[63] is None
 
 
+def test_known_secrets_equal_a_plain_search():
+    rng = random.Random(31)
+    parts = ["password", "TOKEN", "api_key", "apikey", '"', "'", " ", ":", "=", "AKIA", "Q7" * 9, "0af" * 8, "0af" * 7, "abc12", "é", "."]
+
+    def plain(text):
+        found = []
+        for name, pattern, long_enough in (
+                ("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?[ ]*[:=][ ]*["']?(?P<v>[A-Za-z0-9+/_.=-]+)""", 6),
+                ("access", "(?P<v>AKIA[A-Z0-9]+)", 20), ("hex", "(?P<v>[0-9a-f]+)", 24)):
+            at = 0
+            while m := re.compile(pattern).search(text, at):
+                at = m.end()
+                found += [(name, *m.span())] if len(m["v"]) >= long_enough else []
+        return found
+
+    for _ in range(3000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(12)))
+        assert secret_scan.known_spans(text) == plain(text)
+
+
+def test_network_finds_credentials_of_forms_it_never_saw():
+    rng, made = random.Random(32), np.random.default_rng(32)
+    syllables = ["ba", "lin", "tor", "en", "schaf", "ment", "qui", "ver", "os", "a"]
+    word = lambda: "".join(rng.choice(syllables) for _ in range(rng.randrange(1, 6)))
+    text = lambda: " ".join(word() for _ in range(80))
+    left_out = ("mixed", "base64")
+    net = secret_scan.train([text() for _ in range(100)], forms=[f for f in secret_scan.FORMS if f not in left_out])
+    hits, places = 0, (" {} ", "https://user:{}@host.example/x", "auth:{} ", "({})")
+    for i in range(200):  # made-up credentials
+        token = secret_scan.credential(made, left_out[i % 2])
+        before, after = places[i % len(places)].split("{}")
+        start = len(before := text() + before)
+        hits += any(s < start + len(token) and start < e for _, s, e, _ in secret_scan.find_secrets(before + token + after + text(), net))
+    assert hits >= 180
+    assert sum(bool(secret_scan.find_secrets(text(), net)) for _ in range(200)) <= 4
+
+
 def test_copies_leave_room_for_other_texts_in_the_sample(spark, monkeypatch):
     # Made-up credentials; the text that sorts first has more copies than the sample has rows.
     texts = [f"password: made-up-{i}" for i in range(12)]
