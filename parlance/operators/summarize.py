@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,10 +60,23 @@ def summarize_extractive(transcripts: DataFrame, max_chars: int = 1700,
 SummaryClient = Callable[[str, str], str]
 
 
+def model_client(content: bytes) -> Callable[[], SummaryClient]:
+    """A client that asks a small ONNX model (``instruction`` and ``text`` in, ``choices`` out)."""
+    def connect() -> SummaryClient:
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1  # tasks already run side by side
+        model = onnxruntime.InferenceSession(content, options, providers=["CPUExecutionProvider"])
+        return lambda instruction, text: str(model.run(["choices"], {
+            "instruction": np.array([instruction], object), "text": np.array([text], object)})[0][0])
+    return connect
+
+
 def summarize_remote(transcripts: DataFrame, connect: Callable[[], SummaryClient],
                      min_chars: int = 1500, max_chars: int = 1700, max_attempts: int = 3,
                      backoff_seconds: float = 1.0, text_col: str = "text",
-                     time_col: str = "submitted_at") -> DataFrame:
+                     time_col: str = "submitted_at", skip_blank: bool = True) -> DataFrame:
     """One language-model call per transcript through a pluggable client.
 
     ``connect`` runs once per task and returns ``client(instruction, text) ->
@@ -79,7 +93,7 @@ def summarize_remote(transcripts: DataFrame, connect: Callable[[], SummaryClient
         for pdf in batches:
             summaries, errors = [], []
             for text in pdf["text"]:
-                if not isinstance(text, str) or not text.strip():
+                if not isinstance(text, str) or (skip_blank and not text.strip()):
                     summaries.append(None)
                     errors.append("empty text")
                     continue

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from parlance.functions.timefmt import format_event_time, utc_day
 from parlance.operators import dashboard as panels
-from parlance.operators import entities, rollup, sentiment, summarize, transcripts
+from parlance.operators import entities, history, rollup, sentiment, summarize, transcripts
 from parlance.plans.transcripts import current_transcripts
 from parlance.session import work_dir
 from parlance.sources.tables import read_table
@@ -113,3 +113,41 @@ def monthly_dashboards_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table = VersionedTable(spark, work_dir(spark, "monthly_dashboards"), rollup.SCHEMA, rollup.KEYS)
     table.append(rollup.roll_up(*indexes), add_up=rollup.add_up)
     return rollup.answer(table.read(), months=True)
+
+
+ANALYSIS_HISTORY_SQL = r"""
+WITH parsed AS (
+  SELECT doc_id, timestamp FROM sentiment_index UNION ALL SELECT doc_id, timestamp FROM entity_index
+  UNION ALL SELECT doc_id, timestamp FROM summary_index),
+docs AS (
+  SELECT doc_id, max(CASE WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z')
+                          THEN try_strptime(timestamp, '%Y-%m-%dT%H:%M:%S.%gZ') END) AS last_result
+  FROM parsed WHERE doc_id IS NOT NULL GROUP BY doc_id),
+chunks AS (
+  SELECT doc_id, count(DISTINCT id) AS n_chunks,
+         count(DISTINCT id) FILTER (WHERE list_contains(result, 'positive')) AS n_positive,
+         count(DISTINCT id) FILTER (WHERE list_contains(result, 'neutral')) AS n_neutral,
+         count(DISTINCT id) FILTER (WHERE list_contains(result, 'negative')) AS n_negative
+  FROM sentiment_index GROUP BY doc_id),
+tags AS (
+  SELECT doc_id, entities, row_number() OVER (PARTITION BY doc_id ORDER BY count(*) DESC, entities) AS rank
+  FROM entity_index WHERE entities IS NOT NULL GROUP BY doc_id, entities),
+top AS (SELECT doc_id, list(entities ORDER BY rank) AS top_tags FROM tags WHERE rank <= 10 GROUP BY doc_id),
+texts AS (
+  SELECT doc_id, summary, row_number() OVER (PARTITION BY doc_id ORDER BY
+    CASE WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z')
+         THEN try_strptime(timestamp, '%Y-%m-%dT%H:%M:%S.%gZ') END DESC NULLS LAST, summary DESC) AS rank
+  FROM summary_index WHERE summary IS NOT NULL)
+SELECT docs.doc_id, last_result, coalesce(n_chunks, 0) AS n_chunks, coalesce(n_positive, 0) AS n_positive,
+       coalesce(n_neutral, 0) AS n_neutral, coalesce(n_negative, 0) AS n_negative,
+       coalesce(top_tags, []) AS top_tags, summary
+FROM docs LEFT JOIN chunks USING (doc_id) LEFT JOIN top USING (doc_id)
+LEFT JOIN (SELECT * FROM texts WHERE rank = 1) USING (doc_id)"""
+
+
+def analysis_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of every analysed document, stored in a table keyed by document."""
+    indexes = [read_table(spark, data_dir, name) for name in ("sentiment_index", "entity_index", "summary_index")]
+    table = VersionedTable(spark, work_dir(spark, "analysis_history"), history.REPORT, ["doc_id"])
+    table.upsert(history.document_reports(*indexes), [F.col("last_result")])
+    return table.read()

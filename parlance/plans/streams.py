@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlance.operators import entities
+from parlance.operators import entities, summarize
 from parlance.plans.transcripts import _WORDS_SQL
 from parlance.session import work_dir
+from parlance.sources.offsets import StoredOffsets
 from parlance.sources.tables import read_table
 from parlance.sources.topics import read_stream
 from parlance.sources.versioned import VersionedTable
 from parlance.streaming import jobs
+from parlance.streaming.analysis import LiveAnalysis
 
 
 TRANSCRIPT_STREAM_MESSAGES_SQL = f"""
@@ -64,6 +66,22 @@ def summary_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_sink(spark, sink)
 
 
+STORED_OFFSET_RANGES_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records),
+g AS (SELECT *, "offset" - row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS run FROM r)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS n_records
+FROM g GROUP BY topic, "partition", run"""
+
+
+def stored_offset_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all topic records once as they stream in; the list of stored offset ranges, from
+    which a restart tells replays and gaps without listing earlier batches."""
+    sink, ckpt = _paths(spark, "stored_offset_ranges")
+    records = read_stream(spark, data_dir, "topic_records", max_files_per_trigger=16)
+    jobs._run(jobs.start_record_stream(records, None, lambda fresh: fresh, sink, ckpt))
+    return StoredOffsets(spark, f"{sink}/_offsets").read()
+
+
 def transcript_stream_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-text and chunk messages for every transcript run as it lands."""
     sink, ckpt = _paths(spark, "transcript_stream_messages")
@@ -108,6 +126,16 @@ def live_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.answers.read()
 
 
+def live_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posted requests streamed through routing, labelling, tagging and summarising to all
+    eight panels; summaries come from the stored model named ``summary``."""
+    gaz = entities.Gazetteer.from_table(read_table(spark, data_dir, "gazetteer"))
+    model = spark.read.parquet(f"{data_dir.rstrip('/')}/models.parquet").where("name = 'summary'").first()["content"]
+    live = LiveAnalysis(spark, work_dir(spark, "live_analysis"), read_table(spark, data_dir, "sentiment_lexicon"), gaz,
+                        summarize.model_client(bytes(model)))
+    return live.catch_up(read_stream(spark, data_dir, "ingest_log"))
+
+
 def router_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request log streamed through the router into per-topic record folders."""
     sink, ckpt = _paths(spark, "router_stream")

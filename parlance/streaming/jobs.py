@@ -1,10 +1,9 @@
 """Structured Streaming jobs: topic enrichment, transcript messages, live panels.
 
 Record-keyed jobs (sentiment, entities, summaries) write each micro-batch to
-its own ``batch_id=N`` folder with overwrite, after dropping records whose
-(partition, offset) the sink already holds; a retried batch rewrites the
-same folder, so each record lands exactly once without keeping every key in
-streaming state. The transcript message job is stateless and uses the file
+its own ``batch_id=N`` folder with overwrite, after dropping records that the
+sink's list of stored offsets holds; a retried batch rewrites the same folder,
+so each record lands exactly once without keeping every key in streaming state. The transcript message job is stateless and uses the file
 sink's own commit log. Live panels keep one count per distinct key in
 state and publish the whole answer as a new version each trigger.
 """
@@ -15,44 +14,30 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from parlance.functions.timefmt import in_time_range
 from parlance.operators import dashboard, entities, messages, rollup, sentiment, summarize, transcripts, upsert
+from parlance.sources.offsets import StoredOffsets
 from parlance.sources.versioned import VersionedTable
 
 RECORD_KEYS = ("partition", "offset")
 
 
-def _existing_keys(spark: SparkSession, sink: str, batch: DataFrame, batch_id: int) -> DataFrame | None:
-    """Keys already stored that could collide with the batch: only stored rows
-    within the batch's whole range of offsets are read, so Parquet statistics
-    skip most of the sink."""
-    try:
-        stored = spark.read.parquet(sink)
-    except AnalysisException:
-        return None
-    least, most = batch.agg(F.min("offset"), F.max("offset")).first()
-    if least is None:
-        return None
-    return (stored.where((F.col("batch_id") != batch_id) & F.col("offset").between(least, most))
-            .select(*RECORD_KEYS).distinct())
-
-
 def append_once(transform: Callable[[DataFrame], DataFrame], sink: str):
     """A ``foreachBatch`` function that appends ``transform(new records)``.
 
-    Records are de-duplicated within the batch and against the keys already
-    stored (only stored row groups overlapping the batch's offset range are
-    read). The output goes to ``sink/batch_id=N`` with overwrite.
+    The output goes to ``sink/batch_id=N``; then the batch's offsets are added to the list
+    of stored ones in ``sink/_offsets``. A batch that failed before that is written again in
+    the same place, one that is listed is left alone, and replayed records are found in
+    the list without reading what earlier batches stored.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = batch.dropDuplicates(["topic", *RECORD_KEYS])
-        seen = _existing_keys(spark, sink, fresh, batch_id)
-        if seen is not None:
-            fresh = fresh.join(seen, list(RECORD_KEYS), "left_anti")
+        offsets = StoredOffsets(batch.sparkSession, f"{sink}/_offsets")
+        if offsets.holds_batch(batch_id):
+            return
+        fresh = offsets.missing(batch)
         transform(fresh).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        offsets.add(fresh.select("topic", *RECORD_KEYS), batch_id)
     return run
 
 
@@ -66,9 +51,10 @@ def read_sink(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).drop("batch_id")
 
 
-def start_record_stream(records: DataFrame, topic: str, transform: Callable[[DataFrame], DataFrame],
+def start_record_stream(records: DataFrame, topic: str | None, transform: Callable[[DataFrame], DataFrame],
                         sink: str, checkpoint: str, available_now: bool = True):
-    stream = records.where(F.col("topic") == F.lit(topic))
+    """Append what ``transform`` makes of each record of a topic, or of all topics, to ``sink``."""
+    stream = records if topic is None else records.where(F.col("topic") == F.lit(topic))
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(append_once(transform, sink)))
     if available_now:
