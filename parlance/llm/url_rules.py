@@ -21,6 +21,11 @@ from parlance.llm.arrow import add_columns
 TOKEN = re.compile(r"[a-z0-9]+")
 
 
+def pieces(text: str) -> set[str]:
+    """All runs of four characters inside the tokens of a text, marked by a star."""
+    return {f"*{token[i:i + 4]}" for token in TOKEN.findall(text.lower()) for i in range(len(token) - 3)}
+
+
 @dataclass(frozen=True)
 class SiteRule:
     """A verdict for a host with all its subdomains, and for paths that start with ``path``."""
@@ -66,9 +71,12 @@ class PatternRule:
         return r"[^\n]*\n.*" + ".*".join(map(re.escape, self.pattern.split("*")))
 
     def tokens(self) -> set[str]:
+        """Tokens that every fitting URL holds whole; if there are none, pieces of tokens that it holds."""
         if self.part == "host":
-            return {*re.findall(r"(?<![a-z0-9*])[a-z0-9]+(?![a-z0-9*])", self.pattern)}
-        return {*re.findall(r"(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])", self.pattern.lower())}
+            whole = {*re.findall(r"(?<![a-z0-9*])[a-z0-9]+(?![a-z0-9*])", self.pattern)}
+        else:
+            whole = {*re.findall(r"(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])", self.pattern.lower())}
+        return whole or pieces(self.pattern)
 
 
 # Pages that hold forms and listings rather than prose.
@@ -95,7 +103,7 @@ def split_url(url: str | None) -> tuple[str, str]:
 
 
 class RuleIndex:
-    """Rules filed under their rarest token; rules without a token are tried on every URL."""
+    """Rules filed under their rarest token, or piece of one; those with neither are tried on every URL."""
 
     def __init__(self, rules: Iterable[SiteRule | PatternRule]):
         rules = list(dict.fromkeys(rules))
@@ -108,7 +116,7 @@ class RuleIndex:
     def best(self, host: str, path: str) -> SiteRule | PatternRule | None:
         """The fitting rule: site rules before patterns, then the longest, then by name."""
         page = f"{host}\n{path}"
-        tokens = {"", *TOKEN.findall(page.lower())}
+        tokens = {"", *TOKEN.findall(page.lower()), *pieces(page)}
         fits = [rule for t in tokens & self.by_token.keys()
                 for rule, regex in self.by_token[t] if regex.match(page)]
         return min(fits, key=lambda r: (isinstance(r, PatternRule), -len(r.name), r.name, r.verdict),

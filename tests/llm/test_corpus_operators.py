@@ -19,7 +19,7 @@ from parlance.llm.near_duplicates import near_duplicates
 from parlance.llm.packing import load_byte_bpe, pack_documents
 from parlance.llm.pieces import PieceCodec, encode_and_decode
 from parlance.llm.signature_trees import Similar
-from parlance.llm.url_rules import HOST_PATTERNS, PAGE_PATTERNS, judge_urls
+from parlance.llm.url_rules import HOST_PATTERNS, PAGE_PATTERNS, PatternRule, RuleIndex, judge_urls, split_url
 from parlance.llm.vector_search import nearest
 
 ODD = ["", None, " \t\n", "word", "a b c d e f " * 400, "ein   Satz,\nzwei é一🙂", "word"]
@@ -88,6 +88,18 @@ def test_hosts_are_blocked_by_their_words(spark):
     assert {r.url for r in rows if r.verdict == "block"} == {*blocked}
 
 
+def test_indexed_rules_equal_trying_all_rules():
+    rules = (*SITE_RULES, *PAGE_PATTERNS, *HOST_PATTERNS, PatternRule("/a*b/", "block"), PatternRule("Promo", "block"))
+    index, rng = RuleIndex(rules), random.Random(33)
+    assert {r.name for r, _ in index.by_token[""]} == {"/a*b/"}
+    parts = ["casino", "CASINO", "porn", "bet", "s", "ads", "example", "net", "com", "en", "de", ".", "-", "/", "/", "Promo", "promo", "cart", "a", "b", "ß", "\n"]
+    for _ in range(5000):
+        host, path = split_url("http://" + "".join(rng.choice(parts) for _ in range(rng.randrange(12))))
+        fits = [r for r in rules if re.compile(r.regex(), re.DOTALL).match(f"{host}\n{path}")]
+        best = min(fits, key=lambda r: (isinstance(r, PatternRule), -len(r.name), r.name, r.verdict), default=None)
+        assert index.best(host, path) == best, (host, path)
+
+
 def test_classifier_on_held_out_texts(spark):
     rng = random.Random(3)
     good = [prose(rng, 80) for _ in range(80)]
