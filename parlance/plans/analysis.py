@@ -8,6 +8,7 @@ is the panel row as JSON and ``doc_id`` is null for whole-index answers.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,20 +36,24 @@ def dashboard_answers(sentiment_index: DataFrame, entity_index: DataFrame,
     The sentiment panels of a scope share one histogram per chunk id and the
     entity panels one histogram of mentions, so each index is read once per
     scope rather than once per panel.
+
+    Each task reports the metrics of its whole stage to the driver, and a stage that
+    unites many panels has many. So whole-index answers, a few rows, come from a stage of
+    their own, and the others from as many tasks as one shuffle has, not one for each panel.
     """
-    parts = []
+    answers = []
     for by in scopes:
         sents = panels.sentiment_panels(sentiment_index, by)
         ents = panels.entity_panels(entity_index, by)
-        parts += [
+        parts = [
             *[_rows(df, name, by) for name, df in sents.items()],
             *[_rows(df, name, by) for name, df in ents.items()],
             _rows(panels.summary_extract(summary_index, by), "summary_extract", by),
         ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        scope = reduce(DataFrame.unionByName, parts)
+        answers.append(scope if by else scope.repartition(1))
+    tasks = int(sentiment_index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return reduce(DataFrame.unionByName, answers).coalesce(tasks)
 
 
 def dashboard_panels_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from parlance.operators import dashboard as panels
 from parlance.plans import dashboard as D
+from parlance.plans.analysis import dashboard_answers
+from parlance.schemas import TABLES
 from tests.oracle import assert_same, sorted_rows
 
 CASES = [
@@ -197,3 +199,14 @@ def test_shared_sentiment_panels_equal_single_panels(spark, scale):
         for name, df in singles.items():
             assert shared[name].columns == df.columns, name
             assert sorted_rows(shared[name].collect()) == sorted_rows(df.collect()), name
+
+
+def test_all_answers_come_from_few_tasks(spark):
+    # Made-up rows. Every task reports to Spark's driver, so panels must not multiply tasks.
+    at = "2024-07-01T00:00:00.000Z"
+    sent = spark.createDataFrame([(d, at, 0, "x", ["positive"]) for d in range(9)], TABLES["sentiment_index"])
+    ents = spark.createDataFrame([(d, at, "x", 0, "Ann") for d in range(9)], TABLES["entity_index"])
+    summ = spark.createDataFrame([(d, at, "same") for d in range(9)], TABLES["summary_index"])
+    answers = dashboard_answers(sent, ents, summ)
+    assert answers.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert answers.where("doc_id IS NULL").select("panel").distinct().count() == 8
