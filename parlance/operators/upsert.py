@@ -46,7 +46,10 @@ def summary_order() -> list[Column]:
             F.col("summary"), F.col("timestamp")]
 
 
+TRANSCRIPT_ORDER = ("submitted_at", "text", "model_size", "source_path")
+
+
 def transcript_order() -> list[Column]:
     """Preference among recognition runs of one document, greatest first: the latest
     one; ties go to the greatest text, model size and source path."""
-    return [F.col("submitted_at"), F.col("text"), F.col("model_size"), F.col("source_path")]
+    return [F.col(c) for c in TRANSCRIPT_ORDER]

@@ -147,7 +147,7 @@ def transcript_results_live(transcript_runs: DataFrame, lexicon: DataFrame, gaze
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         newest = upsert.latest_by_key(batch, ["doc_id"], upsert.transcript_order())
-        table.upsert(chunk_results(newest, lexicon, gazetteer), upsert.transcript_order(), batch_id)
+        table.upsert_part(chunk_results(newest, lexicon, gazetteer), upsert.TRANSCRIPT_ORDER, batch_id)
 
     writer = transcript_runs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
     if available_now:

@@ -95,3 +95,25 @@ def test_live_results_equal_the_batch_answer(spark, scale):
         "doc_id", "id", "text", "result", F.coalesce("entities", F.array()).alias("entities"))
     got = S.live_transcript_results_job(spark, data_dir)
     assert got.columns == want.columns and sorted_rows(got.collect()) == sorted_rows(want.collect())
+
+
+def test_many_batches_are_not_each_written_again(spark):
+    rng = random.Random(2)
+    rows = [(rng.randrange(30), rng.randrange(1000)) for _ in range(200)]
+    want = sorted({k: max(v for j, v in rows if j == k) for k, _ in rows}.items())
+    t = table(spark)
+    for version in range(10):
+        for _ in range(2):  # a repeated batch changes nothing
+            t.upsert_part(spark.createDataFrame(rows[version::10], PAIR), ["v"], version, parts=3)
+    assert sorted(map(tuple, t.read().collect())) == want and len(t._folders()) <= 4
+
+    lexicon = spark.createDataFrame([("good", 1)], "term string, weight int")
+    gaz = entities.Gazetteer.from_table(spark.createDataFrame([("Ann Lee", "PERSON")], "phrase string, entity_type string"))
+    folder, out = tempfile.mkdtemp(prefix="runs-"), tempfile.mkdtemp(prefix="results-")
+    target = VersionedTable(spark, f"{out}/table", jobs.RESULTS, ["doc_id"], 1)
+    for doc in range(6):
+        spark.createDataFrame([(doc, dt.datetime(2024, 7, 1), "tiny", None, "good")], "doc_id long, submitted_at timestamp, "
+                              "model_size string, source_path string, text string").coalesce(1).write.mode("append").parquet(folder)
+    assert len(run_results(spark, folder, target, f"{out}/checkpoint", lexicon, gaz, 1)) == 6
+    written = spark.read.option("recursiveFileLookup", "true").schema("doc_id long").parquet(f"{out}/table/data")
+    assert written.count() <= 12  # 21 if each batch wrote all earlier results again
