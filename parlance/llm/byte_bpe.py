@@ -8,12 +8,14 @@ Encoding never merges the same word twice:
 3. Its ids go back to every block that holds it and take the place of its number.
 
 A frequent word travels once per block and not once per occurrence, so it makes no
-task larger than others. Blocks are bounded by the characters of their texts.
+task larger than others. The texts themselves do not travel: they are stored bucketed
+by block, and the ids come to them. Blocks are bounded by the characters of their texts.
 """
 
 from __future__ import annotations
 
 import base64
+import uuid
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -23,7 +25,6 @@ import pyarrow as pa
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parlance.llm.packing import WORD_SPLIT
@@ -92,14 +93,14 @@ def _close(block: int, ids: list, texts: list[np.ndarray], numbers: _Numbers, bu
     often = np.argsort(-np.bincount(joined, minlength=len(words)), kind="stable")
     rank = np.empty(len(words), np.int64)  # frequent words get small numbers
     rank[often] = np.arange(len(words))
-    rows = [(ids, block, None, pack(rank[joined]), pack(np.array([*map(len, texts)])), None)]
+    rows = [(block, ids, pack(rank[joined]), pack(np.array([*map(len, texts)])), None, None, None, None)]
     raw = [words[i].encode() for i in often]
     bucket = np.array([zlib.crc32(word) % buckets for word in raw], np.int64)
     order = np.argsort(bucket, kind="stable")
     for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if words else []:
         held = [raw[i] for i in part]
-        rows.append((None, block, int(bucket[part[0]]), pack(np.diff(part, prepend=0)), pack(np.array([*map(len, held)])),
-                     pa.compress(b"".join(held), "zstd", asbytes=True)))
+        rows.append((block, None, None, None, int(bucket[part[0]]), pack(np.diff(part, prepend=0)),
+                     pack(np.array([*map(len, held)])), pa.compress(b"".join(held), "zstd", asbytes=True)))
     return rows
 
 
@@ -124,8 +125,8 @@ def _put_in_place(texts: pa.Table, words: pa.Table) -> pa.Table:
     numbers = joined("numbers", lambda steps: np.cumsum(unpack(steps), dtype=np.uint32))
     ids, lengths = pick(joined("ids"), np.cumsum(joined("lengths"), dtype=np.int64), np.argsort(numbers))
     block = texts.to_pylist()[0]
-    values, lengths = pick(ids, np.cumsum(lengths), unpack(block["numbers"]))
-    ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([0, *unpack(block["lengths"]).tolist()])]
+    values, lengths = pick(ids, np.cumsum(lengths), unpack(block["text_numbers"]))
+    ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([0, *unpack(block["text_lengths"]).tolist()])]
     found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int32)))
     return pa.table({"id": texts.column("docs").combine_chunks().flatten(), "ids": found})
 
@@ -136,12 +137,14 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
     Special tokens written out in a text are ordinary text. Null and empty texts have
     no ids. One row comes back for each input row, also for equal and null ids.
     """
-    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "byte_bpe")
+    spark = docs.sparkSession
     source = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
     id_type = source.schema["id"].dataType
-    names = ["docs", "block", "bucket", "numbers", "lengths", "words"]
+    # Rows hold either the texts of a block or some of its words; each kind has its own columns and is read without the other.
+    names = ["block", "docs", "text_numbers", "text_lengths", "bucket", "numbers", "lengths", "words"]
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Words are dealt by bucket; several for each task of a shuffle keep buckets small at any size.
-    buckets = 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 16 * partitions
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, block, held, types = WordSplitter(), TaskContext.get().partitionId() << 32, 0, None
@@ -152,7 +155,8 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*done), types)], names)
 
         for batch in batches:
-            types = [pa.list_(batch.schema.types[0]), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+            types = [pa.int64(), pa.list_(batch.schema.types[0]), pa.binary(), pa.binary(),
+                     pa.int64(), pa.binary(), pa.binary(), pa.binary()]
             for i in range(batch.num_rows):
                 text = batch.column(1)[i].as_py() or ""
                 if held and held + len(text) > BLOCK:
@@ -187,15 +191,18 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
                     "ids": pack(np.array([*chain.from_iterable(ids)]))}], encoded)
 
     encoded = pa.schema({"block": pa.int64(), "numbers": pa.binary(), "lengths": pa.binary(), "ids": pa.binary()})
-    schema = T.StructType([T.StructField("docs", T.ArrayType(id_type)), *T.StructType.fromDDL(
-        "block long, bucket long, numbers binary, lengths binary, words binary").fields])
-    (source.mapInArrow(number, schema).withColumn("is_text", F.col("bucket").isNull())
-     .write.partitionBy("is_text").parquet(folder, compression="zstd"))
-    read = lambda is_text: spark.read.schema(T.StructType([*schema, T.StructField("is_text", T.BooleanType())])).parquet(
-        folder).where(F.col("is_text") == is_text)
-    named = (read(False).select("bucket", "block", "numbers", "lengths", "words").repartition("bucket")
+    schema = T.StructType([
+        T.StructField("block", T.LongType()), T.StructField("docs", T.ArrayType(id_type)), *T.StructType.fromDDL(
+            "text_numbers binary, text_lengths binary, bucket long, numbers binary, lengths binary, words binary").fields])
+    name = f"byte_bpe_{uuid.uuid4().hex}"
+    (source.mapInArrow(number, schema).write.bucketBy(partitions, "block").format("parquet")
+     .option("path", work_dir(spark, "byte_bpe")).option("compression", "zstd").saveAsTable(name))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name: the files lie outside the warehouse and are read below
+    named = (stored.where("bucket IS NOT NULL").select("bucket", "block", "numbers", "lengths", "words").repartition("bucket")
              .sortWithinPartitions("bucket").mapInArrow(encode, "block long, numbers binary, lengths binary, ids binary"))
-    placed = read(True).select("docs", "block", "numbers", "lengths").groupBy("block").cogroup(named.groupBy("block")).applyInArrow(
+    texts = stored.where("docs IS NOT NULL").select("block", "docs", "text_numbers", "text_lengths")
+    placed = texts.groupBy("block").cogroup(named.groupBy("block")).applyInArrow(
         _put_in_place, T.StructType([T.StructField("id", id_type), T.StructField("ids", T.ArrayType(T.IntegerType()))]))
     return placed.withColumnRenamed("id", id_col)
 

@@ -154,6 +154,15 @@ def test_encoding_of_very_long_runs(spark):
     assert got == {r.doc_id: r.text for r in docs.collect()}
 
 
+def test_encoding_moves_only_words_and_their_ids(spark):
+    path, tables = tokenizer_file("byte_bpe_50k.tiktoken"), spark.catalog.listTables()
+    docs = spark.createDataFrame([(i, f"text {i} of many") for i in range(50)], "doc_id long, text string").repartition(5)
+    encoded = encode_documents(docs, path)
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # words to their buckets, ids to the texts
+    assert encoded.count() == 50 and spark.catalog.listTables() == tables
+
+
 def test_jobs_return_whole_tables(spark):
     from parlance.llm import jobs
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
